@@ -41,17 +41,25 @@ REJECT_REASONS = (
 def classify_runs(
     attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S, limit: int = VARCHAR_LIMIT
 ) -> DataFrame:
-    """Every run with its readiness, payload facts, user texts and outcome.
+    """Every run of the attempt log with its readiness, payload facts, user
+    texts and outcome; see :func:`classify_polls` for the columns."""
+    return classify_polls(run_polls(attempts), timeout_s, limit)
+
+
+def classify_polls(
+    polls: DataFrame, timeout_s: int = READY_TIMEOUT_S, limit: int = VARCHAR_LIMIT
+) -> DataFrame:
+    """Classify runs given as :func:`ingestkit.operators.runs.run_polls` rows.
 
     Columns: the run key, ``first_polled_at``, ``is_ready``,
     ``ready_attempt_id``, ``ready_polled_at``, ``first_ok_attempt_id`` and
     ``first_ok_body`` (the earliest 200 even when late), ``root_kind``,
     ``element_count``, ``first_kind``, ``first_keys``, ``missing_keys``,
     ``source_id`` and the raw ``firstname``/``lastname``/``email`` texts
-    (``raw_*``), ``overlong`` flags, the fitted stored texts and
-    ``reject_reason`` (NULL when accepted).
+    (``raw_*``), ``too_long``, the fitted stored texts and ``reject_reason``
+    (NULL when accepted).  Works on batch and streaming input alike.
     """
-    runs = with_readiness(run_polls(attempts), timeout_s)
+    runs = with_readiness(polls, timeout_s)
     ready = F.col("is_ready")
     keys = [k for k, _ in USER_FIELDS]
     parsed = runs.select(

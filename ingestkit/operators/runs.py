@@ -47,7 +47,13 @@ def with_readiness(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFr
 
 def first_ready_response(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
     """Per run, the chosen in-time 200 response or a not-ready row."""
-    runs = with_readiness(run_polls(attempts), timeout_s)
+    return ready_response(run_polls(attempts), timeout_s)
+
+
+def ready_response(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
+    """The chosen response of runs given as :func:`run_polls` rows; works on
+    batch and streaming input alike."""
+    runs = with_readiness(polls, timeout_s)
     ready = F.col("is_ready")
     return runs.select(
         *RUN_KEY,
