@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
-from ingestkit.operators.attempts import distinct_attempts
+from ingestkit.operators.attempts import first_arrivals
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -50,13 +50,13 @@ def heavy_endpoints(attempts: DataFrame, share: float = 0.0075) -> DataFrame:
     """Endpoints holding at least ``share`` of all distinct attempts, with
     their distinct attempt counts.
 
-    Counts are exact: copies are removed on ``(endpoint_id, attempt_id)``,
-    which spreads a hot endpoint over all tasks, and the per-endpoint counts
-    are then partially aggregated.  The default share sits between the 0.5%
+    Counts are exact: copies are removed on ``attempt_id``, which spreads a
+    hot endpoint over all tasks, and the per-endpoint counts are then
+    partially aggregated.  The default share sits between the 0.5%
     that must never be reported and the 1% that always must be.
     """
     per_endpoint = (
-        distinct_attempts(attempts, "endpoint_id")
+        first_arrivals(attempts, "endpoint_id")
         .groupBy("endpoint_id")
         .agg(F.count(F.lit(1)).alias("attempts"))
     )

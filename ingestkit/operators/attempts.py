@@ -1,11 +1,15 @@
 """Operators over the poll-attempt log.
 
-The log is delivered at least once: a re-delivered attempt repeats every
-column except ``received_at``.  Counting "distinct attempts" therefore never
-needs the full rows: grouping on the few columns a report needs plus
-``attempt_id`` removes the copies exactly, and that first grouping shuffles
-on ``attempt_id`` so a hot endpoint or run is spread over all tasks.  The
-second grouping is then a plain partial-plus-final aggregate.
+The log is delivered at least once: an attempt can arrive several times.
+Rows sharing an ``attempt_id`` are one attempt, and the attempt's values
+are those of its first arrival (earliest ``received_at``); a later copy
+normally repeats them, but a damaged copy must not change a result.
+
+:func:`first_arrivals` reduces the log to one row per attempt carrying only
+the columns a report needs, so the shuffle on ``attempt_id`` moves narrow
+rows; ``attempt_id`` is close to unique, so that shuffle spreads evenly
+even when one endpoint or run holds a large share of the log.  Reports then
+aggregate attempts with plain partial-plus-final aggregates.
 """
 
 from __future__ import annotations
@@ -28,19 +32,25 @@ ATTEMPT_COLUMNS = (
 RUN_KEY = ("endpoint_id", "run_date")
 
 
-def distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
-    """One row per attempt with the given columns, which its copies share."""
-    cols = ["attempt_id", *[c for c in columns if c != "attempt_id"]]
-    return attempts.select(*cols).distinct()
-
+def first_arrivals(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per attempt: ``attempt_id`` and the given columns taken from
+    its earliest-received copy (ties broken by the values themselves)."""
+    cols = [c for c in columns if c not in ("attempt_id", "received_at")]
+    first = F.min(F.struct("received_at", *cols)).alias("_first")
+    return log.groupBy("attempt_id").agg(first).select(
+        "attempt_id", *[F.col(f"_first.{c}").alias(c) for c in cols]
+    )
 
-def dedupe_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt_id with its earliest ``received_at``.
 
-    Copies agree on every other column, so grouping on all of them keeps the
-    aggregate a fixed-width hash aggregate over ``received_at`` alone.
-    """
-    return attempts.groupBy(*ATTEMPT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+def dedupe_attempts(log: DataFrame) -> DataFrame:
+    """One row per attempt_id: its first arrival, all nine columns."""
+    firsts = log.groupBy("attempt_id").agg(
+        F.min(F.struct("received_at", *ATTEMPT_COLUMNS[1:])).alias("_first")
+    )
+    return firsts.select(
+        "attempt_id", *[F.col(f"_first.{c}").alias(c) for c in ATTEMPT_COLUMNS[1:]],
+        F.col("_first.received_at").alias("received_at"),
+    )
 
 
 def repeated_attempts(attempts: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def status_code_counts(attempts: DataFrame) -> DataFrame:
     """Distinct attempts per status code (NULL for a failed connection) and
     their share of all distinct attempts."""
     per_status = (
-        distinct_attempts(attempts, "status_code")
+        first_arrivals(attempts, "status_code")
         .groupBy("status_code")
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
@@ -104,7 +114,7 @@ def status_code_counts(attempts: DataFrame) -> DataFrame:
 def attempts_per_endpoint(attempts: DataFrame) -> DataFrame:
     """Distinct attempts of each endpoint."""
     return (
-        distinct_attempts(attempts, "endpoint_id")
+        first_arrivals(attempts, "endpoint_id")
         .groupBy("endpoint_id")
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
@@ -122,7 +132,7 @@ def top_endpoints_by_attempts(attempts: DataFrame, k: int = 10) -> DataFrame:
 def attempts_per_run(attempts: DataFrame) -> DataFrame:
     """How many runs needed exactly n distinct attempts, for each n."""
     per_run = (
-        distinct_attempts(attempts, *RUN_KEY)
+        first_arrivals(attempts, *RUN_KEY)
         .groupBy(*RUN_KEY)
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
@@ -131,7 +141,7 @@ def attempts_per_run(attempts: DataFrame) -> DataFrame:
 
 def orphan_attempts(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Endpoints polled but absent from the registry, with their volume."""
-    orphans = distinct_attempts(attempts, "endpoint_id", "run_date", "polled_at").join(
+    orphans = first_arrivals(attempts, "endpoint_id", "run_date", "polled_at").join(
         endpoints.select("endpoint_id"), "endpoint_id", "left_anti"
     )
     return orphans.groupBy("endpoint_id").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.json_text import USER_KEYS, payload_facts
 from ingestkit.functions.text import VARCHAR_LIMIT, fit_varchar, overlong
-from ingestkit.operators.runs import READY_TIMEOUT_S, RUN_KEY, run_polls, with_readiness
+from ingestkit.operators.runs import READY_TIMEOUT_S, RUN_KEY, attempt_facts, run_polls, with_readiness
 
 # Stored column for each payload key; the source id is read but not stored.
 USER_FIELDS = (("id", "source_id"), ("first_name", "firstname"), ("last_name", "lastname"), ("email", "email"))
@@ -43,7 +43,7 @@ def classify_runs(
 ) -> DataFrame:
     """Every run of the attempt log with its readiness, payload facts, user
     texts and outcome; see :func:`classify_polls` for the columns."""
-    return classify_polls(run_polls(attempts), timeout_s, limit)
+    return classify_polls(run_polls(attempt_facts(attempts)), timeout_s, limit)
 
 
 def classify_polls(

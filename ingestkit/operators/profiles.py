@@ -1,8 +1,7 @@
 """Profiles of 200 response bodies, to watch payload drift.
 
-Bodies are parsed where they are read, before any shuffle; only the small
-facts per attempt (kind, element count, key names) are de-duplicated on
-``attempt_id``, so re-delivered copies count once without moving bodies.
+Each attempt counts once, with the status and body of its first arrival;
+the body is parsed once per 200 attempt.
 """
 
 from __future__ import annotations
@@ -11,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.json_text import payload_facts
+from ingestkit.operators.attempts import first_arrivals
 from ingestkit.operators.runs import OK_STATUS
 
 
 def _ok_facts(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    ok = attempts.where(F.col("status_code") == ok_status)
+    firsts = first_arrivals(attempts, "status_code", "body")
+    ok = firsts.where(F.col("status_code") == ok_status)
     return ok.select("attempt_id", payload_facts("body", ()).alias("facts"))
 
 
@@ -23,10 +24,9 @@ def payload_shape_profile(attempts: DataFrame, ok_status: int = OK_STATUS) -> Da
     """Distinct 200 attempts per JSON root kind ('invalid' when not strict
     JSON), with the total top-level elements of the array bodies."""
     shapes = _ok_facts(attempts, ok_status).select(
-        "attempt_id",
         F.col("facts.root_kind").alias("root_kind"),
         F.col("facts.element_count").alias("element_count"),
-    ).distinct()
+    )
     return shapes.groupBy("root_kind").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.when(F.col("root_kind") == "array", F.sum("element_count").cast("bigint")).alias("elements"),
@@ -39,11 +39,9 @@ def payload_key_profile(attempts: DataFrame, ok_status: int = OK_STATUS) -> Data
     objects = _ok_facts(attempts, ok_status).where(
         (F.col("facts.root_kind") == "array") & (F.col("facts.first_kind") == "object")
     )
-    pairs = objects.select(
-        "attempt_id", F.explode(F.array_distinct("facts.first_keys")).alias("key_name")
-    ).distinct()
+    pairs = objects.select(F.explode(F.array_distinct("facts.first_keys")).alias("key_name"))
     per_key = pairs.groupBy("key_name").agg(F.count(F.lit(1)).alias("attempts"))
-    total = objects.select("attempt_id").distinct().count()
+    total = objects.count()
     return per_key.select(
         "key_name",
         "attempts",

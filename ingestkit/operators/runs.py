@@ -6,11 +6,12 @@ first attempt, so a run is ready when its earliest 200 (ties to the lower
 attempt_id) lies within that timeout.  A later 200 never replaces a late
 first one.
 
-Both facts come out of one aggregation per run: ``min(polled_at)`` and the
-minimum of ``struct(polled_at, attempt_id, body)`` over the 200 attempts.
-Re-delivered copies agree on these values, so the attempt log needs no
-de-duplication first, and the partial aggregate keeps only one candidate per
-run and task before the shuffle, which also tames a hot endpoint.
+The log is first reduced to each attempt's first arrival (see
+:mod:`ingestkit.operators.attempts`).  Both facts then come out of one
+aggregation per run: ``min(polled_at)`` and the minimum of
+``struct(polled_at, attempt_id, body)`` over the 200 attempts; the partial
+aggregate keeps one candidate per run and task before the shuffle, which
+also tames a hot endpoint.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import plus_seconds, seconds_between
+from ingestkit.operators.attempts import first_arrivals
 
 RUN_KEY = ("endpoint_id", "run_date")
 
@@ -27,8 +29,14 @@ READY_TIMEOUT_S = 3000
 OK_STATUS = 200
 
 
+def attempt_facts(log: DataFrame) -> DataFrame:
+    """One row per attempt with the columns run readiness needs."""
+    return first_arrivals(log, *RUN_KEY, "polled_at", "status_code", "body")
+
+
 def run_polls(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    """One row per run: ``first_polled_at`` and ``first_ok``, the earliest
+    """One row per run of ``attempts`` (one row per attempt, as from
+    :func:`attempt_facts`): ``first_polled_at`` and ``first_ok``, the earliest
     attempt with status ``ok_status`` as ``struct(polled_at, attempt_id,
     body)`` (NULL when the run has none)."""
     ok = F.col("status_code").eqNullSafe(ok_status)
@@ -47,7 +55,7 @@ def with_readiness(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFr
 
 def first_ready_response(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
     """Per run, the chosen in-time 200 response or a not-ready row."""
-    return ready_response(run_polls(attempts), timeout_s)
+    return ready_response(run_polls(attempt_facts(attempts)), timeout_s)
 
 
 def ready_response(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
@@ -67,7 +75,7 @@ def ready_response(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFr
 
 def late_ready_runs(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
     """Runs whose first 200 came after the timeout and so were not ready."""
-    runs = run_polls(attempts)
+    runs = run_polls(attempt_facts(attempts))
     gap = seconds_between("first_polled_at", "first_ok.polled_at")
     return runs.where(F.col("first_ok").isNotNull() & (gap > F.lit(float(timeout_s)))).select(
         *RUN_KEY,
@@ -81,9 +89,7 @@ def late_ready_runs(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> Da
 def endpoint_daily_health(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
     """Per run: distinct attempts, 200s, failed connections, the first poll
     and seconds until the first 200 (uncapped; NULL without a 200)."""
-    distinct = attempts.select(
-        "attempt_id", *RUN_KEY, "polled_at", "status_code"
-    ).distinct()
+    distinct = first_arrivals(attempts, *RUN_KEY, "polled_at", "status_code")
     ok = F.col("status_code").eqNullSafe(ok_status)
     per_run = distinct.groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -115,10 +121,8 @@ def retry_success_runs(
     ready = outcomes.where(F.col("ready_attempt_id").isNotNull()).select(
         *RUN_KEY, "first_polled_at", "ready_polled_at"
     )
-    failed = (
-        attempts.where(~F.col("status_code").eqNullSafe(ok_status))
-        .select("attempt_id", *RUN_KEY, "polled_at")
-        .distinct()
+    failed = first_arrivals(attempts, *RUN_KEY, "polled_at", "status_code").where(
+        ~F.col("status_code").eqNullSafe(ok_status)
     )
     before = failed.join(ready, list(RUN_KEY)).where(
         F.col("polled_at") < F.col("ready_polled_at")

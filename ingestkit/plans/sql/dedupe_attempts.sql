@@ -1,5 +1,11 @@
--- One row per attempt with its earliest arrival; copies share every other column.
-SELECT attempt_id, endpoint_id, run_date, polled_at, status_code, body, content_type, latency_ms,
-       min(received_at) AS received_at
-FROM poll_attempts
-GROUP BY attempt_id, endpoint_id, run_date, polled_at, status_code, body, content_type, latency_ms
+-- One row per attempt: its first arrival.
+WITH a AS (
+  -- Each attempt once, with the values of its earliest-received copy.
+  SELECT * FROM poll_attempts
+  QUALIFY row_number() OVER (
+    PARTITION BY attempt_id
+    ORDER BY received_at, endpoint_id NULLS FIRST, run_date NULLS FIRST, polled_at NULLS FIRST,
+             status_code NULLS FIRST, body NULLS FIRST, content_type NULLS FIRST,
+             latency_ms NULLS FIRST) = 1)
+SELECT attempt_id, endpoint_id, run_date, polled_at, status_code, body, content_type, latency_ms, received_at
+FROM a

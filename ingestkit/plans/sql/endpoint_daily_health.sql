@@ -1,5 +1,12 @@
 -- Polling summary per endpoint and run date.
-WITH a AS (SELECT DISTINCT attempt_id, endpoint_id, run_date, polled_at, status_code FROM poll_attempts)
+WITH a AS (
+  -- Each attempt once, with the values of its earliest-received copy.
+  SELECT * FROM poll_attempts
+  QUALIFY row_number() OVER (
+    PARTITION BY attempt_id
+    ORDER BY received_at, endpoint_id NULLS FIRST, run_date NULLS FIRST, polled_at NULLS FIRST,
+             status_code NULLS FIRST, body NULLS FIRST, content_type NULLS FIRST,
+             latency_ms NULLS FIRST) = 1)
 SELECT endpoint_id, run_date, count(*) AS attempts,
        count(*) FILTER (WHERE status_code = 200) AS ok_attempts,
        count(*) FILTER (WHERE status_code IS NULL) AS failed_connections,
