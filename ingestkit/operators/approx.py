@@ -64,3 +64,20 @@ def heavy_endpoints(attempts: DataFrame, share: float = 0.0075) -> DataFrame:
     return per_endpoint.where(F.col("attempts") >= F.lit(share * total)).select(
         "endpoint_id", F.col("attempts").cast("double").alias("attempts")
     )
+
+
+def endpoint_latency_quantiles(attempts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per endpoint, answered distinct attempts and the estimated median and
+    95th percentile of their latency in milliseconds.  The quantile sketches
+    merge per task, so a hot endpoint is summarized without a hot task."""
+    answered = first_arrivals(attempts, "endpoint_id", "latency_ms").where(F.col("latency_ms").isNotNull())
+    est = F.percentile_approx(F.col("latency_ms").cast("double"), [0.5, 0.95], accuracy)
+    per_endpoint = answered.groupBy("endpoint_id").agg(
+        F.count(F.lit(1)).alias("answered"), est.alias("_q")
+    )
+    return per_endpoint.select(
+        "endpoint_id",
+        "answered",
+        F.col("_q")[0].cast("double").alias("p50_ms"),
+        F.col("_q")[1].cast("double").alias("p95_ms"),
+    )

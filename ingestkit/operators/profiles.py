@@ -47,3 +47,24 @@ def payload_key_profile(attempts: DataFrame, ok_status: int = OK_STATUS) -> Data
         "attempts",
         (F.col("attempts") / F.lit(float(total) if total else None)).cast("double").alias("share"),
     )
+
+
+def content_type_mismatches(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
+    """Per endpoint, distinct 200 attempts whose declared content type and
+    body disagree: declared JSON (any case) with a body that is not strict
+    JSON, or a body that is strict JSON declared as something else or not
+    declared at all."""
+    firsts = first_arrivals(attempts, "endpoint_id", "status_code", "content_type", "body")
+    ok = firsts.where(F.col("status_code") == ok_status).select(
+        "endpoint_id",
+        F.coalesce(F.lower(F.col("content_type")).contains("json"), F.lit(False)).alias("declared_json"),
+        (payload_facts("body", ()).getField("root_kind") != "invalid").alias("is_json"),
+    )
+    per_endpoint = ok.groupBy("endpoint_id").agg(
+        F.count(F.lit(1)).alias("ok_attempts"),
+        F.count_if(F.col("declared_json") & ~F.col("is_json")).alias("declared_json_not_json"),
+        F.count_if(~F.col("declared_json") & F.col("is_json")).alias("json_not_declared"),
+    )
+    return per_endpoint.where(
+        (F.col("declared_json_not_json") > 0) | (F.col("json_not_declared") > 0)
+    )

@@ -81,6 +81,16 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.payload_key_profile(_attempts(spark, folder))
 
 
+def content_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoints whose declared content type and 200 bodies disagree."""
+    return profiles.content_type_mismatches(_attempts(spark, folder))
+
+
+def endpoint_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency median and 95th percentile per endpoint."""
+    return approx.endpoint_latency_quantiles(_attempts(spark, folder))
+
+
 # Runs ---------------------------------------------------------------------
 
 

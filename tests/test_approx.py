@@ -51,3 +51,17 @@ def test_heavy_endpoints_bounds(spark, sf001):
             assert endpoint not in got
     for endpoint, estimate in got.items():
         assert abs(estimate - per_endpoint[endpoint]) <= 0.001 * n
+
+
+def test_endpoint_latency_quantiles(spark, sf001):
+    per_endpoint = {}
+    for a in first_arrivals(load(sf001, "poll_attempts")):
+        if a["latency_ms"] is not None:
+            per_endpoint.setdefault(a["endpoint_id"], []).append(a["latency_ms"])
+    got = {r.endpoint_id: r for r in reports.endpoint_latency_quantiles(spark, sf001).collect()}
+    assert set(got) == set(per_endpoint)
+    for endpoint, values in per_endpoint.items():
+        row = got[endpoint]
+        assert row.answered == len(values)
+        for q, est in ((0.5, row.p50_ms), (0.95, row.p95_ms)):
+            assert lower_quantile(values, max(q - 0.01, 0.0)) <= est <= lower_quantile(values, min(q + 0.01, 1.0))

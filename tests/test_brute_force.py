@@ -25,3 +25,38 @@ def test_run_outcomes_and_users(spark, data_root, folder_name):
     }
     assert users == {k: v[3] for k, v in expected.items() if v[2] is None}
     classified.unpersist()
+
+
+def test_content_type_mismatches(spark, data_root):
+    import json
+
+    from model import first_arrivals
+    from ingestkit.plans import reports
+
+    folder = str(data_root / "sf0.01")
+
+    def strict(body):
+        if body is None:
+            return False
+        try:
+            json.loads(body, parse_constant=lambda _: (_ for _ in ()).throw(ValueError()))
+            return True
+        except ValueError:
+            return False
+
+    expected = {}
+    for a in first_arrivals(load(folder, "poll_attempts")):
+        if a["status_code"] != 200:
+            continue
+        declared = "json" in (a["content_type"] or "").lower()
+        is_json = strict(a["body"])
+        row = expected.setdefault(a["endpoint_id"], [0, 0, 0])
+        row[0] += 1
+        row[1] += declared and not is_json
+        row[2] += is_json and not declared
+    expected = {k: tuple(v) for k, v in expected.items() if v[1] or v[2]}
+    got = {
+        r.endpoint_id: (r.ok_attempts, r.declared_json_not_json, r.json_not_declared)
+        for r in reports.content_type_mismatches(spark, folder).collect()
+    }
+    assert got == expected
