@@ -29,9 +29,13 @@ READY_TIMEOUT_S = 3000
 OK_STATUS = 200
 
 
-def attempt_facts(log: DataFrame) -> DataFrame:
-    """One row per attempt with the columns run readiness needs."""
-    return first_arrivals(log, *RUN_KEY, "polled_at", "status_code", "body")
+def attempt_facts(log: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
+    """One row per attempt with the columns run readiness needs.  Only a
+    ``ok_status`` response's body can matter, so other bodies are dropped
+    before the shuffle on ``attempt_id``."""
+    ok_body = F.when(F.col("status_code") == ok_status, F.col("body")).alias("body")
+    narrow = log.select("attempt_id", "received_at", *RUN_KEY, "polled_at", "status_code", ok_body)
+    return first_arrivals(narrow, *RUN_KEY, "polled_at", "status_code", "body")
 
 
 def run_polls(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ingestkit.operators import approx, attempts, payload, profiles, runs, summary, users
 from ingestkit.sources import results
+from ingestkit.session import scratch_path
+from ingestkit.sinks.results import write_quarantine
 from ingestkit.sources.tables import read_table
 
 
@@ -134,9 +136,12 @@ def overlong_fields(spark: SparkSession, folder: str) -> DataFrame:
     return payload.overlong_fields(_classified(spark, folder))
 
 
-def rejected_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected runs with reason and raw first 200 body."""
-    return payload.rejected_runs(_classified(spark, folder))
+def rejected_runs(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine the rejected runs, with reason and raw first 200 body, and
+    return the quarantine table (a new location when none is given)."""
+    path = quarantine_path or scratch_path(spark, "rejected-runs")
+    write_quarantine(payload.rejected_runs(_classified(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +272,12 @@ def read_json_result(spark: SparkSession, folder: str) -> DataFrame:
     return results.read_json_result(read_table(spark, folder, "result_lines"))
 
 
-def bad_result_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Live lines that are not usable summaries."""
-    return results.bad_result_lines(read_table(spark, folder, "result_lines"))
+def bad_result_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine the live lines that are not usable summaries and return
+    the quarantine table (a new location when none is given)."""
+    path = quarantine_path or scratch_path(spark, "bad-result-lines")
+    write_quarantine(results.bad_result_lines(read_table(spark, folder, "result_lines")), path)
+    return spark.read.parquet(path)
 
 
 # Estimates ----------------------------------------------------------------

@@ -1,10 +1,12 @@
-"""Session helpers: reliable checkpoints and scratch locations.
-
-Lineage is cut with ``DataFrame.checkpoint()``, which writes to the shared
-folder the cluster names in ``spark.checkpoint.dir``.  A local session
-without that setting gets a fresh temporary folder; a cluster session
-without it is refused, because a machine-local folder would not survive the
-loss of an executor.
+"""Session helpers: materialized intermediates and scratch locations.
+
+Lineage is cut by writing an intermediate result as a Parquet table in the
+shared folder the cluster names in ``spark.checkpoint.dir`` and reading it
+back.  Unlike ``DataFrame.checkpoint()``, which evaluates its plan once to
+count and again to write, the table is computed once, and it survives the
+loss of any executor.  A local session without that setting gets a fresh
+temporary folder; a cluster session without it is refused, because a
+machine-local folder would not survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -38,10 +40,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and cut lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint
+    folder and return the table: later actions read it instead of
+    recomputing ``df``, and every action sees the same rows."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
