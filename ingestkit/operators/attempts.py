@@ -167,5 +167,6 @@ def missing_runs(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:
     expected = endpoints.where(F.col("enabled") & (start <= hi)).select(
         "endpoint_id", F.explode(F.sequence(start, hi)).alias("run_date")
     )
-    seen = attempts.select(*RUN_KEY)
+    # Distinct run keys: the partial aggregate drops repeats before the shuffle.
+    seen = attempts.select(*RUN_KEY).distinct()
     return expected.join(seen, list(RUN_KEY), "left_anti")
