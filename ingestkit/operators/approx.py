@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
 from ingestkit.operators.attempts import first_arrivals
+from ingestkit.session import reliable_checkpoint
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -51,15 +52,17 @@ def heavy_endpoints(attempts: DataFrame, share: float = 0.0075) -> DataFrame:
     their distinct attempt counts.
 
     Counts are exact: copies are removed on ``attempt_id``, which spreads a
-    hot endpoint over all tasks, and the per-endpoint counts are then
-    partially aggregated.  The default share sits between the 0.5%
-    that must never be reported and the 1% that always must be.
+    hot endpoint over all tasks; the per-endpoint counts are partially
+    aggregated and written once, so the total and the filter both read that
+    small table.  The default share sits between the 0.5% that must never
+    be reported and the 1% that always must be.
     """
     per_endpoint = (
         first_arrivals(attempts, "endpoint_id")
         .groupBy("endpoint_id")
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
+    per_endpoint = reliable_checkpoint(per_endpoint, "attempts-per-endpoint")
     total = per_endpoint.agg(F.sum("attempts")).first()[0] or 0
     return per_endpoint.where(F.col("attempts") >= F.lit(share * total)).select(
         "endpoint_id", F.col("attempts").cast("double").alias("attempts")

@@ -6,7 +6,7 @@ the body is parsed once per 200 attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.json_text import payload_facts
@@ -39,13 +39,15 @@ def payload_key_profile(attempts: DataFrame, ok_status: int = OK_STATUS) -> Data
     objects = _ok_facts(attempts, ok_status).where(
         (F.col("facts.root_kind") == "array") & (F.col("facts.first_kind") == "object")
     )
-    pairs = objects.select(F.explode(F.array_distinct("facts.first_keys")).alias("key_name"))
+    # Each attempt also yields one NULL name, whose count is the number of
+    # such attempts; the bodies are then parsed in a single pass.
+    names = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("facts.first_keys"))
+    pairs = objects.select(F.explode(names).alias("key_name"))
     per_key = pairs.groupBy("key_name").agg(F.count(F.lit(1)).alias("attempts"))
-    total = objects.count()
-    return per_key.select(
-        "key_name",
-        "attempts",
-        (F.col("attempts") / F.lit(float(total) if total else None)).cast("double").alias("share"),
+    # One row per distinct key name: the total is read from that small table.
+    total = F.max(F.when(F.col("key_name").isNull(), F.col("attempts"))).over(Window.partitionBy(F.lit(0)))
+    return per_key.withColumn("_total", total).where(F.col("key_name").isNotNull()).select(
+        "key_name", "attempts", (F.col("attempts") / F.col("_total")).cast("double").alias("share")
     )
 
 

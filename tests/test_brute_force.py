@@ -60,3 +60,39 @@ def test_content_type_mismatches(spark, data_root):
         for r in reports.content_type_mismatches(spark, folder).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_payload_profiles(spark, data_root, folder_name):
+    import json
+
+    from model import first_arrivals
+    from ingestkit.plans import reports
+
+    folder = str(data_root / folder_name)
+
+    def parse(body):
+        if body is None:
+            return "invalid", None
+        try:
+            v = json.loads(body, parse_constant=lambda _: (_ for _ in ()).throw(ValueError()))
+        except ValueError:
+            return "invalid", None
+        kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(v), "number")
+        return kind, v
+
+    shapes, keys, objects = {}, {}, 0
+    for a in first_arrivals(load(folder, "poll_attempts")):
+        if a["status_code"] != 200:
+            continue
+        kind, v = parse(a["body"])
+        n, e = shapes.get(kind, (0, 0))
+        shapes[kind] = (n + 1, e + (len(v) if kind == "array" else 0))
+        if kind == "array" and v and isinstance(v[0], dict):
+            objects += 1
+            for k in set(v[0]):
+                keys[k] = keys.get(k, 0) + 1
+    got_shapes = {r.root_kind: (r.attempts, r.elements) for r in reports.payload_shape_profile(spark, folder).collect()}
+    assert got_shapes == {k: (n, e if k == "array" else None) for k, (n, e) in shapes.items()}
+    got_keys = {r.key_name: (r.attempts, r.share) for r in reports.payload_key_profile(spark, folder).collect()}
+    assert got_keys == {k: (n, n / objects) for k, n in keys.items()}
