@@ -6,6 +6,7 @@ import pytest
 
 from ingestkit.functions.json_text import payload_facts_of, summary_facts_of
 
+# A made-up user for the test bodies.
 USER = '"id":7,"first_name":"Ann","last_name":"Lee","email":"a@example.com"'
 
 

@@ -11,6 +11,7 @@ T = dt.datetime(2026, 3, 1)
 
 
 def lines(spark):
+    # Made-up published lines, some deliberately malformed.
     rows = [
         (1, "/out/a.json", T, 1, '{"total_records": 5, "average_age": 20.0}'),
         (2, "/out/a.json", T + dt.timedelta(hours=1), 1, '{"average_age": 2.5E1, "total_records": 6.0}'),

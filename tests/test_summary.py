@@ -23,6 +23,7 @@ from ingestkit.sources.tables import PEOPLE_SCHEMA
 
 
 def people(spark, rows):
+    """A people table from made-up (name, age) rows."""
     return spark.createDataFrame(rows, PEOPLE_SCHEMA)
 
 
