@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
 from ingestkit.operators.attempts import first_arrivals
-from ingestkit.session import reliable_checkpoint
+from ingestkit.session import materialize
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps the
 # estimate well inside a 5% error bound.
@@ -62,7 +62,7 @@ def heavy_endpoints(attempts: DataFrame, share: float = 0.0075) -> DataFrame:
         .groupBy("endpoint_id")
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
-    per_endpoint = reliable_checkpoint(per_endpoint, "attempts-per-endpoint")
+    per_endpoint = materialize(per_endpoint, "attempts-per-endpoint")
     total = per_endpoint.agg(F.sum("attempts")).first()[0] or 0
     return per_endpoint.where(F.col("attempts") >= F.lit(share * total)).select(
         "endpoint_id", F.col("attempts").cast("double").alias("attempts")

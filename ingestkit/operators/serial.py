@@ -22,7 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestkit.session import reliable_checkpoint
+from ingestkit.session import materialize
+
+
+# Rows numbered by one task: a few hundred megabytes of users at most.
+ROWS_PER_PARTITION = 1_000_000
 
 
 def assign_serial(
@@ -35,17 +39,19 @@ def assign_serial(
     """Number the rows of ``df`` in ``order_by`` order from ``start_after + 1``.
 
     ``order_by`` must be unique per row; the numbering then does not depend
-    on partitioning, cluster size or how often it is computed.
+    on partitioning, cluster size or how often it is computed.  Without
+    ``partitions``, one range partition is made per ``ROWS_PER_PARTITION``
+    rows (``df`` is counted first, so pass a materialized frame).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(1, -(-df.count() // ROWS_PER_PARTITION))
     keys = list(order_by)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
     )
-    ranged = reliable_checkpoint(ranged)
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -18,10 +18,11 @@ def fetch_responses(
     fetch: Fetch | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Poll the endpoints once, store the responses at ``staging_path`` so
-    later actions never poll again, and return them as new attempts whose
+    """Poll the endpoints once, store the responses at ``staging_path`` (a
+    new location; an existing one is refused) so later actions never poll
+    again, and return them as new attempts whose
     ids continue after the largest id in ``known_attempts``."""
-    poll_endpoints(endpoints, fetch, partitions).write.mode("overwrite").parquet(staging_path)
+    poll_endpoints(endpoints, fetch, partitions).write.mode("errorifexists").parquet(staging_path)
     stored = spark.read.parquet(staging_path)
     numbered = assign_serial(stored, ["polled_at", "endpoint_id"], max_id(known_attempts, "attempt_id"), "attempt_id")
     columns = [c.split(" ")[0] for c in POLL_ATTEMPTS_SCHEMA.split(", ")]

@@ -40,7 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint
     folder and return the table: later actions read it instead of
     recomputing ``df``, and every action sees the same rows."""
