@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,21 @@ def fit_varchar(value: Column | str, limit: int = VARCHAR_LIMIT) -> Column:
     return F.when(F.length(v) > F.lit(limit), F.substring(v, 1, limit)).otherwise(v)
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value, read
+    from its calendar fields so that no session time zone (and no daylight
+    saving jump) enters the arithmetic."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(dt.date(1970, 1, 1))).cast("long")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + (seconds * 1_000_000).cast("long")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in seconds as a double with microsecond precision."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` of two TIMESTAMP_NTZ values in seconds, as a double
+    with microsecond precision."""
+    micros = wall_micros(end) - wall_micros(start)
     return micros.cast("double") / F.lit(1_000_000.0)
 
 

@@ -7,11 +7,10 @@ attempt_id) lies within that timeout.  A later 200 never replaces a late
 first one.
 
 The log is first reduced to each attempt's first arrival (see
-:mod:`ingestkit.operators.attempts`).  Both facts then come out of one
-aggregation per run: ``min(polled_at)`` and the minimum of
-``struct(polled_at, attempt_id, body)`` over the 200 attempts; the partial
-aggregate keeps one candidate per run and task before the shuffle, which
-also tames a hot endpoint.
+:mod:`ingestkit.operators.attempts`).  Both facts then come out of one hash
+aggregation per run over narrow columns (partial aggregates per task tame a
+hot endpoint), and the chosen response's body is joined back by attempt id
+(see :func:`run_polls`).
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestkit.functions.text import plus_seconds, seconds_between
+from ingestkit.functions.text import plus_seconds, seconds_between, wall_micros
 from ingestkit.operators.attempts import first_arrivals
 
 RUN_KEY = ("endpoint_id", "run_date")
@@ -29,25 +28,69 @@ READY_TIMEOUT_S = 3000
 OK_STATUS = 200
 
 
-def attempt_facts(log: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    """One row per attempt with the columns run readiness needs.  Only a
-    ``ok_status`` response's body can matter, so other bodies are dropped
-    before the shuffle on ``attempt_id``."""
-    ok_body = F.when(F.col("status_code") == ok_status, F.col("body")).alias("body")
-    narrow = log.select("attempt_id", "received_at", *RUN_KEY, "polled_at", "status_code", ok_body)
-    return first_arrivals(narrow, *RUN_KEY, "polled_at", "status_code", "body")
+def attempt_facts(log: DataFrame) -> DataFrame:
+    """One row per attempt with the narrow columns run readiness needs."""
+    return first_arrivals(log, *RUN_KEY, "polled_at", "status_code")
 
 
-def run_polls(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    """One row per run of ``attempts`` (one row per attempt, as from
-    :func:`attempt_facts`): ``first_polled_at`` and ``first_ok``, the earliest
-    attempt with status ``ok_status`` as ``struct(polled_at, attempt_id,
-    body)`` (NULL when the run has none)."""
+def ok_responses(log: DataFrame, ok_status: int = OK_STATUS, with_body: bool = True) -> DataFrame:
+    """One row per attempt whose first arrival has status ``ok_status``:
+    ``_ok_id``, ``_ok_at`` and (optionally) ``_ok_body``.  Other bodies are
+    dropped before the shuffle on ``attempt_id``; the first arrival is
+    chosen exactly as in :func:`attempt_facts`."""
+    body = F.when(F.col("status_code") == ok_status, F.col("body")).alias("body")
+    columns = [*RUN_KEY, "polled_at", "status_code"] + (["body"] if with_body else [])
+    narrow = log.select("attempt_id", "received_at", *RUN_KEY, "polled_at", "status_code", body)
+    firsts = first_arrivals(narrow, *columns).where(F.col("status_code").eqNullSafe(ok_status))
+    picked = [F.col("attempt_id").alias("_ok_id"), F.col("polled_at").alias("_ok_at")]
+    if with_body:
+        picked.append(F.col("body").alias("_ok_body"))
+    return firsts.select(*picked)
+
+
+# A (polled_at, attempt_id) pair packed into one DECIMAL(38,0) that sorts the
+# same way: wall-clock microseconds times 10^20 plus the attempt id shifted by
+# 2^63 (so it is never negative and stays below 10^20).
+_PAIR_SHIFT = "CAST(100000000000000000000 AS DECIMAL(38,0))"
+_ID_OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"
+
+
+def _pair_key(ts: str, attempt_id: str):
+    return wall_micros(ts).cast("decimal(38,0)") * F.expr(_PAIR_SHIFT) + (
+        F.col(attempt_id).cast("decimal(38,0)") + F.expr(_ID_OFFSET)
+    )
+
+
+def _pair_id(key):
+    return ((key % F.expr(_PAIR_SHIFT)) - F.expr(_ID_OFFSET)).cast("bigint")
+
+
+def run_polls(log: DataFrame, ok_status: int = OK_STATUS, with_body: bool = True) -> DataFrame:
+    """One row per run of the attempt log: ``first_polled_at`` and
+    ``first_ok``, the earliest attempt with status ``ok_status`` as
+    ``struct(polled_at, attempt_id, body)`` (NULL when the run has none;
+    ``body`` only ``with_body``).
+
+    The runs are found from narrow first arrivals: the per-run minimum of
+    the packed ``(polled_at, attempt_id)`` key is a fixed-width hash
+    aggregate with map-side partial results.  The chosen attempt's body is
+    then joined back from the 200 responses, which are already partitioned
+    by ``attempt_id``, so each body crosses the network once and is never
+    broadcast.
+    """
     ok = F.col("status_code").eqNullSafe(ok_status)
-    return attempts.groupBy(*RUN_KEY).agg(
+    per_run = attempt_facts(log).groupBy(*RUN_KEY).agg(
         F.min("polled_at").alias("first_polled_at"),
-        F.min(F.when(ok, F.struct("polled_at", "attempt_id", "body"))).alias("first_ok"),
+        F.min(F.when(ok, _pair_key("polled_at", "attempt_id"))).alias("_ok_key"),
     )
+    winners = per_run.select(*RUN_KEY, "first_polled_at", _pair_id(F.col("_ok_key")).alias("_ok_id"))
+    responses = ok_responses(log, ok_status, with_body)
+    joined = winners.join(responses.hint("merge"), "_ok_id", "left")
+    fields = [F.col("_ok_at").alias("polled_at"), F.col("_ok_id").alias("attempt_id")]
+    if with_body:
+        fields.append(F.col("_ok_body").alias("body"))
+    first_ok = F.when(F.col("_ok_id").isNotNull(), F.struct(*fields))
+    return joined.select(*RUN_KEY, "first_polled_at", first_ok.alias("first_ok"))
 
 
 def with_readiness(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
@@ -59,7 +102,7 @@ def with_readiness(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFr
 
 def first_ready_response(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
     """Per run, the chosen in-time 200 response or a not-ready row."""
-    return ready_response(run_polls(attempt_facts(attempts)), timeout_s)
+    return ready_response(run_polls(attempts), timeout_s)
 
 
 def ready_response(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
@@ -79,7 +122,7 @@ def ready_response(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFr
 
 def late_ready_runs(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
     """Runs whose first 200 came after the timeout and so were not ready."""
-    runs = run_polls(attempt_facts(attempts))
+    runs = run_polls(attempts, with_body=False)
     gap = seconds_between("first_polled_at", "first_ok.polled_at")
     return runs.where(F.col("first_ok").isNotNull() & (gap > F.lit(float(timeout_s)))).select(
         *RUN_KEY,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.functions.text import seconds_between
 from ingestkit.operators import approx, attempts, payload, profiles, runs, summary, users
 from ingestkit.sources import results
 from ingestkit.session import scratch_path
@@ -193,8 +194,7 @@ def endpoint_reliability(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(
             F.when(
                 ready,
-                F.timestamp_diff("MICROSECOND", F.col("first_polled_at"), F.col("ready_polled_at"))
-                / F.lit(1_000_000.0),
+                seconds_between("first_polled_at", "ready_polled_at"),
             )
         ).alias("avg_seconds_to_ready"),
     )

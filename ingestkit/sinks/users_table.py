@@ -9,6 +9,8 @@ de-duplicated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def append_rows(df: DataFrame, table: str, columns=USERS_COLUMNS) -> None:
     """Append ``df``'s rows to ``table`` as they are (INSERT with a column
     list); the same person twice makes two rows."""
     spark = df.sparkSession
-    view = f"_append_{abs(hash((table, id(df))))}"
+    view = f"_append_{uuid.uuid4().hex}"
     df.select(*columns).createOrReplaceTempView(view)
     try:
         cols = ", ".join(columns)

@@ -95,3 +95,21 @@ def test_rejected_runs_keep_first_200_even_when_late(classified):
     assert rejected[5].body == "[{"
     assert rejected[2].attempt_id is None and rejected[2].body is None
     assert 1 not in rejected
+
+
+def test_time_spans_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from ingestkit.functions.text import seconds_between
+
+    # Across the 2026-03-08 daylight saving jump in New York.
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 8, 1, 59, 0), dt.datetime(2026, 3, 8, 3, 1, 0, 500000))],
+        "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        value = df.select(seconds_between("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert value == 3720.5

@@ -93,3 +93,17 @@ def test_sequential_loads_match_one_load(spark):
     assert strip(daily) == strip(whole)
     stamps = {(r.id, r.created_at) for r in daily.collect()}
     assert stamps == {(1, dt.datetime(2026, 3, 2)), (2, dt.datetime(2026, 3, 2)), (3, dt.datetime(2026, 3, 3))}
+
+
+def test_table_rules_default_time_and_length(spark):
+    name, location = new_table(spark)
+    ensure_table(spark, name, location)
+    spark.sql(f"INSERT INTO {name} (id, firstname, lastname, email) VALUES (5, 'a', 'b', NULL)")
+    row = spark.table(name).first()
+    assert row.created_at is not None and row.email is None
+    padded = "x" * 255 + "   "
+    spark.sql(f"INSERT INTO {name} (id, firstname, lastname, email) VALUES (6, '{padded}', 'b', 'c')")
+    stored = spark.table(name).where("id = 6").first().firstname
+    assert stored == "x" * 255
+    with pytest.raises(Exception):
+        spark.sql(f"INSERT INTO {name} (id, firstname, lastname, email) VALUES (7, '{'y' * 256}', 'b', 'c')")
