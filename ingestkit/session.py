@@ -19,25 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up when needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    """The session's shared folder for intermediate tables: the
+    ``spark.checkpoint.dir`` setting (or a checkpoint folder set on the
+    context); a local session without either gets one temporary folder."""
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if configured:
+        return configured
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
     if current:
         return current
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {_CHECKPOINT_KEY} to a folder on storage shared by the cluster"
-            )
-        configured = tempfile.mkdtemp(prefix="ingestkit-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    if not _is_local(spark):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on storage shared by the cluster")
+    key = spark.conf.get("spark.app.id", "local")
+    if key not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="ingestkit-checkpoints-")
+    return _LOCAL_FALLBACK[key]
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
