@@ -219,9 +219,16 @@ def rejected_runs(classified: DataFrame) -> DataFrame:
     )
 
 
+def insert_columns(users: DataFrame, columns=STORED_FIELDS, keep=RUN_KEY) -> DataFrame:
+    """The columns an append writes: the three stored texts (the source id
+    is read from the payload but never stored), plus the run key that
+    orders the serial ids."""
+    return users.select(*keep, *columns)
+
+
 def accepted_users(classified: DataFrame) -> DataFrame:
     """Accepted runs with the three texts the users table stores."""
-    return classified.where(F.col("reject_reason").isNull()).select(*RUN_KEY, *STORED_FIELDS)
+    return insert_columns(classified.where(F.col("reject_reason").isNull()))
 
 
 def outcome_counts(outcomes: DataFrame, *by: str) -> DataFrame:

@@ -137,6 +137,11 @@ def overlong_fields(spark: SparkSession, folder: str) -> DataFrame:
     return payload.overlong_fields(_classified(spark, folder))
 
 
+def insert_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns each accepted run appends, with its run key."""
+    return payload.accepted_users(_classified(spark, folder))
+
+
 def rejected_runs(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine the rejected runs, with reason and raw first 200 body, and
     return the quarantine table (a new location when none is given)."""
