@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from ingestkit.operators.serial import assign_serial
 from ingestkit.plans import reports
 from ingestkit.sources.tables import read_table
@@ -43,3 +45,37 @@ def test_serial_ids_use_range_partitions(spark, sf001):
     # (one row per partition) meet in a single task.
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "dedupe_attempts",
+        "run_outcomes",
+        "first_ready_response",
+        "rejected_runs_plan",
+        "endpoint_daily_health",
+        "retry_success_runs",
+        "missing_runs",
+        "attempts_per_run",
+        "summary_per_name",
+        "read_json_result",
+        "payload_shape_profile",
+    ],
+)
+def test_no_job_funnels_rows_into_one_task(spark, sf001, job):
+    if job == "rejected_runs_plan":
+        from ingestkit.operators.payload import classify_runs, rejected_runs
+
+        df = rejected_runs(classify_runs(read_table(spark, sf001, "poll_attempts")))
+    else:
+        df = getattr(reports, job)(spark, sf001)
+    plan = plan_of(df)
+    assert "SinglePartition" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_bodies_are_never_broadcast(spark, sf001):
+    plan = plan_of(reports.run_outcomes(spark, sf001))
+    for block in plan.split("BroadcastExchange")[1:]:
+        assert "body" not in block.split("\n")[0]
