@@ -88,17 +88,12 @@ def run_polls(log: DataFrame, ok_status: int = OK_STATUS, with_body: bool = True
     fields = [F.col("_ok_at").alias("polled_at"), F.col("_ok_id").alias("attempt_id")]
     if with_body:
         fields.append(F.col("_ok_body").alias("body"))
-    # Runs without any 200 skip the join: as NULL join keys they would all
-    # land in one task.
-    answered = winners.where(F.col("_ok_id").isNotNull()).join(
-        responses.hint("merge"), "_ok_id", "left"
-    )
-    found = answered.select(*RUN_KEY, "first_polled_at", F.struct(*fields).alias("first_ok"))
-    struct_type = found.schema["first_ok"].dataType
-    unanswered = winners.where(F.col("_ok_id").isNull()).select(
-        *RUN_KEY, "first_polled_at", F.lit(None).cast(struct_type).alias("first_ok")
-    )
-    return found.unionByName(unanswered)
+    # Runs without any 200 carry a NULL key and all meet in one join
+    # partition; on the preserved side of a left join adaptive execution
+    # splits that partition (skew join) instead of running it as one task.
+    joined = winners.join(responses.hint("merge"), "_ok_id", "left")
+    first_ok = F.when(F.col("_ok_id").isNotNull(), F.struct(*fields))
+    return joined.select(*RUN_KEY, "first_polled_at", first_ok.alias("first_ok"))
 
 
 def with_readiness(polls: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> DataFrame:
