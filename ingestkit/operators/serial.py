@@ -41,11 +41,15 @@ def assign_serial(
     ``order_by`` must be unique per row; the numbering then does not depend
     on partitioning, cluster size or how often it is computed.  Without
     ``partitions``, one range partition is made per ``ROWS_PER_PARTITION``
-    rows (``df`` is counted first, so pass a materialized frame).
+    rows (``df`` is counted first, so pass a materialized frame); input that
+    fits one partition is numbered by a single ordered window.
     """
-    spark = df.sparkSession
     n = partitions or max(1, -(-df.count() // ROWS_PER_PARTITION))
     keys = list(order_by)
+    if n == 1:
+        # At most ROWS_PER_PARTITION rows: one ordered window numbers them.
+        numbered = F.row_number().over(Window.orderBy(*keys))
+        return df.withColumn(id_column, (F.lit(int(start_after)) + numbered).cast("bigint"))
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

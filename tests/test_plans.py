@@ -40,7 +40,7 @@ def test_top_endpoints_is_a_top_k(spark, sf001):
 
 def test_serial_ids_use_range_partitions(spark, sf001):
     keys = read_table(spark, sf001, "poll_attempts").select("endpoint_id", "run_date").distinct()
-    plan = plan_of(assign_serial(keys, ["run_date", "endpoint_id"], 0))
+    plan = plan_of(assign_serial(keys, ["run_date", "endpoint_id"], 0, partitions=4))
     # Rows are numbered per range partition; only the per-partition sizes
     # (one row per partition) meet in a single task.
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
