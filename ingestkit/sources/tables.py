@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 POLL_ATTEMPTS_SCHEMA = (
@@ -46,6 +47,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet data under ``path`` with ``schema``, or an empty frame
+    when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema) -> DataFrame:
     """Make a table from in-memory tuples; ``schema`` is a DDL string, a
     StructType, or a list of column names whose types Spark infers."""

@@ -107,3 +107,21 @@ def test_table_rules_default_time_and_length(spark):
     assert stored == "x" * 255
     with pytest.raises(Exception):
         spark.sql(f"INSERT INTO {name} (id, firstname, lastname, email) VALUES (7, '{'y' * 256}', 'b', 'c')")
+
+
+def test_ledger_makes_reruns_safe(spark):
+    from ingestkit.plans.ingest import LOADED_RUNS_SCHEMA
+
+    name, location = new_table(spark)
+    ledger = scratch_path(spark, "ledger")
+    first = user_ingest(spark, _log(spark), name, scratch_path(spark, "q1"), now=NOW,
+                        users_location=location, ledger_path=ledger)
+    assert first.appended.count() == 3
+    again = user_ingest(spark, _log(spark), name, scratch_path(spark, "q2"), now=NOW, ledger_path=ledger)
+    assert again.appended.count() == 0
+    assert spark.table(name).count() == 3
+    # A made-up run recorded by a load that stopped before its append.
+    stopped = spark.createDataFrame([(99, dt.date(2026, 3, 1), 10, "X", "Y", None, NOW)], LOADED_RUNS_SCHEMA)
+    stopped.write.mode("append").parquet(ledger)
+    user_ingest(spark, _log(spark), name, scratch_path(spark, "q3"), now=NOW, ledger_path=ledger)
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2, 3, 10]
