@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--users-table", required=True, help="catalog name of the users table")
     ingest.add_argument("--users-location", help="location used when the table is created")
     ingest.add_argument("--quarantine", required=True, help="where rejected runs are appended")
+    ingest.add_argument("--ledger", help="record of loaded runs; makes a rerun append nothing twice")
 
     summary = commands.add_parser("summary", help="publish the people summary as JSON")
     summary.add_argument("--tables", required=True)
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
             args.users_table,
             args.quarantine,
             users_location=args.users_location,
+            ledger_path=args.ledger,
         )
         print(f"appended {done.appended.count()} users")
     else:

@@ -24,7 +24,11 @@ def test_ingest_and_summary(spark, data_root, capsys):
     table = f"users_{uuid.uuid4().hex[:10]}"
     args = ["ingest", "--tables", tables, "--users-table", table,
             "--users-location", scratch_path(spark, "cli-users"), "--quarantine", scratch_path(spark, "cli-q")]
-    assert main(args) == 0
-    assert spark.table(table).count() > 0
+    ledger = scratch_path(spark, "cli-ledger")
+    assert main(args + ["--ledger", ledger]) == 0
+    loaded = spark.table(table).count()
+    assert loaded > 0
+    assert main(args + ["--ledger", ledger]) == 0
+    assert spark.table(table).count() == loaded
     assert main(["summary", "--tables", tables, "--out", scratch_path(spark, "cli-summary")]) == 0
     assert "Spark job processed" in capsys.readouterr().out
