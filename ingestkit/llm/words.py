@@ -33,7 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)[_LOWER]
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+_FOLDED_BYTE = _BYTE[_LOWER]
 _PLACE = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
 
 
@@ -76,6 +77,15 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[Piece]:
         first = last
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, byte: np.ndarray = _BYTE) -> np.ndarray:
+    """Hash the bytes of each span start:end."""
+    up, down = _powers(1 << int(len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(byte[data], up[: len(data)], out=total[1:])
+    np.cumsum(total, out=total)
+    return mix((total[end] - total[start]) * down[start])
+
+
 def words(piece: Piece) -> Words:
     """Find and hash every word of a piece."""
     data, offsets = piece.data, piece.offsets
@@ -87,9 +97,7 @@ def words(piece: Piece) -> Words:
     edge[offsets] = True
     start = np.flatnonzero(inside & (edge[:-1] | np.r_[True, ~inside[:-1]]))
     end = np.flatnonzero(inside & (edge[1:] | np.r_[~inside[1:], True])) + 1
-    up, down = _powers(1 << int(len(data)).bit_length())
-    total = np.r_[np.uint64(0), np.cumsum(_BYTE[data] * up[: len(data)])]
-    hashes = mix((total[end] - total[start]) * down[start])
+    hashes = span_hashes(data, start, end, _FOLDED_BYTE)
     return Words(hashes, start, end, np.searchsorted(start, offsets))
 
 
@@ -101,11 +109,14 @@ def shingles(found: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     counts = np.where(n >= size, n - size + 1, np.minimum(n, 1))
     rows = np.r_[0, np.cumsum(counts)]
     first = np.repeat(found.rows[:-1] - rows[:-1], counts) + np.arange(rows[-1])
-    length = np.repeat(np.minimum(n, size), counts)
-    hashes = np.r_[found.hashes, np.zeros(size, np.uint64)]
-    total = length.astype(np.uint64)
+    runs = np.zeros(len(found.hashes) + size, np.uint64)
     for k in range(size):
-        total += np.where(length > k, hashes[first + k] * _PLACE[k], np.uint64(0))
+        runs[: len(found.hashes) - k] += found.hashes[k:] * _PLACE[k]
+    # A run must not take in words of the next row.
+    for r in np.flatnonzero((n > 0) & (n < size)):
+        own = found.hashes[found.rows[r] : found.rows[r + 1]]
+        runs[found.rows[r]] = (own * _PLACE[: len(own)]).sum() + np.uint64(len(own))
+    total = runs[first]
     return mix(total), rows
 
 
