@@ -12,18 +12,21 @@ def components(links: DataFrame) -> DataFrame:
     """Give every id in ``links`` (a, b) the smallest id it is linked with,
     directly or over others, as (id, component).
 
-    In each round every id moves to that of its neighbours and itself with the
-    least hash, and the links move along.  The hash changes with the round, so
-    a long chain shrinks by a constant factor each time.  Ids without a link to
+    In each round every id moves to that of its neighbours and itself with most
+    links, and the links move along, so that a star shrinks to its centre at
+    once.  A hash that changes with the round decides ties, so that a long chain
+    shrinks by a constant factor each time.  Ids without a link to
     another id are not in the result; null ids and self links are ignored.
     """
     edges = materialize(links.where("a <> b").select("a", "b").distinct(), "links")
     moved, rounds = None, 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        key = lambda c: F.struct(F.xxhash64(c, F.lit(rounds)).alias("h"), F.col(c).alias("id"))
-        target = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min(key("b")), F.min(key("a"))).alias("to"))
-        target = materialize(target.select("id", F.col("to.id").alias("to")), "moves")
+        degrees = materialize(both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("links")), "degrees")
+        rank = F.struct("links", F.xxhash64("b", F.lit(rounds)).alias("h"), "b")
+        reached = both.join(degrees, "b").select("a", rank.alias("r")).union(degrees.select("b", rank))
+        target = reached.groupBy(F.col("a").alias("id")).agg(F.max("r").alias("to"))
+        target = materialize(target.select("id", F.col("to.b").alias("to")), "moves")
         if moved is None:
             moved = target.select("id", F.col("to").alias("root"))
         else:

@@ -26,6 +26,11 @@ from ingestkit.session import materialize
 TREES = 16
 #: Minwise tokens of a set; further branches choose among the first half.
 TOKENS = 128
+#: A large node branches by this many tokens at once, into (4/3) ** STEP branches.
+STEP = 4
+BRANCHES = 3
+#: Members of a node's main component with which each of many others is compared.
+PARTNERS = 4
 #: A node of up to this many sets is compared exhaustively.
 SMALL_NODE = 16
 #: Tokens whose bits agree in a pair worth confirming.  At a similarity of
@@ -105,16 +110,15 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, simi
 
 
 def _branches(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Deal the sets of each node to its children: by one token that the node
-    chooses and, in a third of the nodes, by a second one."""
-    n = TOKENS // 2
-    pick = lambda k: F.pmod(F.xxhash64("path", F.lit(k)), F.lit(n)).cast("int")
-    chosen = F.when(F.pmod(F.xxhash64("path", F.lit(2)), F.lit(3)) == 0, F.array(pick(0), pick(1))).otherwise(F.array(pick(0)))
+    """Deal the sets of each node to its children, several levels at once: each
+    of a few branches takes STEP tokens that the node chooses.  The number of
+    branches makes up for what a pair at the least similarity loses in them."""
+    pick = lambda k: F.expr(f"tokens[cast(pmod(xxhash64(path, branch, {k}), {TOKENS // 2}) as int)]")
     return (
         nodes.select("path", "id")
         .join(tokens, "id")
-        .select("id", "path", "tokens", F.explode(chosen).alias("k"))
-        .select(F.xxhash64("path", "k", F.expr("tokens[k]")).alias("path"), "id")
+        .select("id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
+        .select(F.xxhash64("path", "branch", *(pick(k) for k in range(STEP))).alias("path"), "id")
     )
 
 
@@ -158,15 +162,21 @@ def similar_links(documents: DataFrame, summaries: DataFrame, similarity: float
         parts = large.groupBy("path", "component").agg(F.count("*").alias("n"))
         main = parts.groupBy("path").agg(F.max_by("component", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
         main = materialize(main.where("outside > 0"), "open-nodes")
-        few, many = main.where(F.col("outside") <= SMALL_NODE // 2), main.where(F.col("outside") > SMALL_NODE // 2)
+        outside = materialize(large.join(main, "path").where("component <> main"), "outside")
+        few = F.col("outside") <= SMALL_NODE // 2
+        # A few sets outside are compared with the whole node, many with some
+        # members of the component, others in each tree, and then, without
+        # it, with one another.
+        some = [F.min_by("id", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)]
+        members = large.join(main.where(~few).select("path", "main"), "path").where("component = main")
+        members = members.groupBy("path").agg(F.array(*some).alias("ids")).select("path", F.explode("ids").alias("y"))
+        partners = large.join(main.where(few).select("path"), "path").select("path", F.col("id").alias("y")).union(members)
         across = (
-            large.join(few, "path")
-            .where("component <> main")
-            .select("path", F.col("id").alias("x"))
-            .join(large.select("path", F.col("id").alias("y")), "path")
+            outside.select("path", F.col("id").alias("x"))
+            .join(partners, "path")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         )
-        paths = materialize(_branches(large.join(many, "path"), tokens), "branches")
+        paths = materialize(_branches(outside.where(~few), tokens), "branches")
     return links if links is not None else pairs
 
 
