@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import sys
 from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -78,20 +79,31 @@ def json_kind(value) -> str:
 
 
 def compact_json(value) -> str:
-    """Compact JSON text of a parsed value, numbers as written."""
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, list):
-        return "[" + ",".join(compact_json(v) for v in value) + "]"
-    return "{" + ",".join(
-        json.dumps(k, ensure_ascii=False) + ":" + compact_json(v) for k, v in value.items()
-    ) + "}"
+    """Compact JSON text of a parsed value, numbers as written.  Works on a
+    stack of open parts, so that depth has no limit."""
+    quoted = lambda text: json.dumps(text, ensure_ascii=False)
+    parts, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, _Written):
+            parts.append(item.text)
+        elif isinstance(item, list):
+            inner = [x for v in item for x in (_Written(","), v)][1:]
+            waiting += [_Written("]"), *reversed(inner), _Written("[")]
+        elif isinstance(item, dict):
+            inner = [x for k, v in item.items() for x in (_Written(","), _Written(quoted(k) + ":"), v)][1:]
+            waiting += [_Written("}"), *reversed(inner), _Written("{")]
+        elif isinstance(item, _Number):
+            parts.append(str(item))
+        else:
+            parts.append(quoted(item))
+    return "".join(parts)
+
+
+class _Written(NamedTuple):
+    """A piece of finished JSON text."""
+
+    text: str
 
 
 def field_text(value):
@@ -163,7 +175,8 @@ def payload_facts(body: Column | str, keys=USER_KEYS) -> Column:
         rows = [payload_facts_of(t, keys) for t in texts]
         return pd.DataFrame(rows, columns=PAYLOAD_FACTS.fieldNames())
 
-    return _facts(F.col(body) if isinstance(body, str) else body)
+    # Said to be non-deterministic so that no filter repeats the parsing.
+    return _facts.asNondeterministic()(F.col(body) if isinstance(body, str) else body)
 
 
 SUMMARY_FACTS = T.StructType(
@@ -177,15 +190,22 @@ SUMMARY_FACTS = T.StructType(
 )
 
 
-def _integral(number: _Number):
+def _integral(number: _Number) -> tuple[bool, int | None]:
+    """Whether a number is integral, and its value if a BIGINT holds it."""
     try:
         value = Decimal(str(number))
     except InvalidOperation:
-        return None
-    if not value.is_finite() or value != value.to_integral_value():
-        return None
+        return False, None
+    if not value.is_finite():
+        return False, None
+    # Zeros alone may follow the point.
+    digits, exponent = value.as_tuple().digits, value.as_tuple().exponent
+    if exponent < 0 and any(digits[exponent:]) or value and value.adjusted() < 0:
+        return False, None
+    if value.adjusted() > 18:
+        return True, None
     as_int = int(value)
-    return as_int if _BIGINT_MIN <= as_int <= _BIGINT_MAX else None
+    return True, as_int if _BIGINT_MIN <= as_int <= _BIGINT_MAX else None
 
 
 def summary_facts_of(text) -> tuple:
@@ -205,8 +225,8 @@ def summary_facts_of(text) -> tuple:
     total_state, total = "absent", None
     if "total_records" in root:
         raw = root["total_records"]
-        total = _integral(raw) if isinstance(raw, _Number) else None
-        total_state = "ok" if total is not None else "bad"
+        integral, total = _integral(raw) if isinstance(raw, _Number) else (False, None)
+        total_state = "ok" if integral else "bad"
     average_state, average = "absent", None
     if "average_age" in root:
         raw = root["average_age"]
@@ -225,6 +245,8 @@ def summary_facts(line: Column | str) -> Column:
     @F.pandas_udf(SUMMARY_FACTS)
     def _facts(texts: pd.Series) -> pd.DataFrame:
         rows = [summary_facts_of(t) for t in texts]
-        return pd.DataFrame(rows, columns=SUMMARY_FACTS.fieldNames())
+        facts = pd.DataFrame(rows, columns=SUMMARY_FACTS.fieldNames(), dtype=object)
+        # Not by way of floats, which have no room for large totals.
+        return facts.assign(total_records=pd.array([r[2] for r in rows], "Int64"))
 
-    return _facts(F.col(line) if isinstance(line, str) else line)
+    return _facts.asNondeterministic()(F.col(line) if isinstance(line, str) else line)

@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from ingestkit.session import materialize
 
 
-# Rows numbered by one task: a few hundred megabytes of users at most.
-ROWS_PER_PARTITION = 1_000_000
-
-
 def assign_serial(
     df: DataFrame,
     order_by: Sequence[str],
@@ -39,17 +35,12 @@ def assign_serial(
     """Number the rows of ``df`` in ``order_by`` order from ``start_after + 1``.
 
     ``order_by`` must be unique per row; the numbering then does not depend
-    on partitioning, cluster size or how often it is computed.  Without
-    ``partitions``, one range partition is made per ``ROWS_PER_PARTITION``
-    rows (``df`` is counted first, so pass a materialized frame); input that
-    fits one partition is numbered by a single ordered window.
+    on partitioning, cluster size or how often it is computed.  The rows are
+    dealt into ``partitions`` ranges (by default as many as a shuffle has) and
+    numbered within each.
     """
-    n = partitions or max(1, -(-df.count() // ROWS_PER_PARTITION))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order_by)
-    if n == 1:
-        # At most ROWS_PER_PARTITION rows: one ordered window numbers them.
-        numbered = F.row_number().over(Window.orderBy(*keys))
-        return df.withColumn(id_column, (F.lit(int(start_after)) + numbered).cast("bigint"))
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -85,4 +76,5 @@ def load_time(now: dt.datetime | None = None) -> dt.datetime:
 
 def stamp_created_at(df: DataFrame, now: dt.datetime | None = None, column: str = "created_at") -> DataFrame:
     """Fill ``column`` with one load time for every row of the load."""
-    return df.withColumn(column, F.lit(load_time(now)).cast("timestamp_ntz"))
+    # As text: a datetime literal would pass through the process's time zone.
+    return df.withColumn(column, F.lit(load_time(now).isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -15,12 +15,12 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from http.client import HTTPException
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Shipped to Python workers by value: executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,13 +59,13 @@ def poll_endpoints(
     partitions: int | None = None,
     timeout_s: float = 10.0,
 ) -> DataFrame:
-    """One attempt per enabled endpoint: its URL (surrounding white space
+    """One attempt per registered endpoint: its URL (surrounding white space
     removed) fetched once, with the time sent, status, body, content type,
-    latency and the time recorded."""
+    latency and the time recorded.  The endpoints are dealt over ``partitions``
+    tasks, by default as many as a shuffle has."""
     get = fetch or urllib_fetch
-    targets = endpoints.where(F.col("enabled")).select("endpoint_id", "url")
-    if partitions:
-        targets = targets.repartition(partitions)
+    tasks = partitions or int(endpoints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    targets = endpoints.select("endpoint_id", "url").repartition(tasks)
 
     def poll(batches):
         for frame in batches:
@@ -76,7 +76,7 @@ def poll_endpoints(
                 try:
                     status, body, content_type = get(str(url).strip(), timeout_s)
                     latency = int((time.monotonic() - started) * 1000)
-                except (OSError, ValueError):
+                except (OSError, ValueError, HTTPException):
                     status, body, content_type, latency = None, None, None, None
                 rows.append(
                     (endpoint_id, sent.date(), sent, status, body, content_type, latency, _utc_now())

@@ -84,3 +84,12 @@ def test_empty_array_and_non_object_element():
 )
 def test_summary_line_facts(line, expected):
     assert summary_facts_of(line) == expected
+
+
+def test_deep_values_and_huge_numbers():
+    deep = '[{"id": ' + "[" * 900 + "1" + "]" * 900 + ', "first_name": "a", "last_name": "b", "email": "c"}]'
+    assert payload_facts_of(deep)[4][0] == "[" * 900 + "1" + "]" * 900
+    assert summary_facts_of('{"total_records": 1e1000000}')[1:3] == ("ok", None)
+    assert summary_facts_of('{"total_records": 9007199254740993}')[2] == 9007199254740993
+    assert summary_facts_of('{"total_records": 1.5}')[1] == "bad"
+    assert summary_facts_of('{"total_records": 20.0}')[2] == 20
