@@ -26,7 +26,7 @@ from ingestkit.llm.words import Piece, bare, pieces, words
 from ingestkit.session import materialize, scratch_path
 
 #: Texts are counted and scored in pieces of this many bytes.
-_PIECE = 8 << 20
+_PIECE = 2 << 20
 _END = np.uint64(0x656E642D6F662D74)
 _BEGIN = np.uint64(0x626567696E2D6F66)
 _HALF = np.uint64(32)
