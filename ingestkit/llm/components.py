@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     moved, rounds = None, 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        degrees = materialize(both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("links")), "degrees")
+        degrees = both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("links"))
         rank = F.struct("links", F.xxhash64("b", F.lit(rounds)).alias("h"), "b")
         reached = both.join(degrees, "b").select("a", rank.alias("r")).union(degrees.select("b", rank))
         target = reached.groupBy(F.col("a").alias("id")).agg(F.max("r").alias("to"))
@@ -33,7 +33,6 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.join(target.withColumnsRenamed({"id": "root"}), "root", "left").select(
                 "id", F.coalesce("to", "root").alias("root")
             )
-        moved = materialize(moved, "roots")
         edges = (
             edges.join(target.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
             .join(target.select(F.col("id").alias("b"), F.col("to").alias("y")), "b")
@@ -45,5 +44,6 @@ def components(links: DataFrame) -> DataFrame:
         rounds += 1
     if moved is None:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    moved = materialize(moved, "roots")
     least = materialize(moved.groupBy("root").agg(F.min("id").alias("component")), "components")
     return moved.join(least, "root").select("id", "component")

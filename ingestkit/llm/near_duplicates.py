@@ -2,11 +2,11 @@
 
 Every document becomes the set of its five-word shingles.  Documents with equal
 sets are one from there on.  Each of several trees deals the sets to nodes by a
-minwise token, so that sets that share three quarters of their shingles share
-most tokens.  In a node, all are compared with its first document; a small node
-is compared exhaustively; a large one whose documents are not all linked
-branches again, by further tokens that the node chooses.  A sketch of one bit per
-token drops hopeless pairs; the rest are confirmed on the full sets.
+path of minwise tokens, so that sets that share three quarters of their shingles
+often meet.  A small node is compared exhaustively.  In a large one all are
+compared with one of its sets; if that does not join them, the node branches
+again, by further tokens that it chooses.  A sketch of one bit per token drops
+hopeless pairs; the rest are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,20 +22,22 @@ from ingestkit.llm.components import components
 from ingestkit.llm.words import bare, mix, pieces, shingles, words
 from ingestkit.session import materialize
 
-#: Independent trees; a pair at the least similarity misses one with 1/4.
+#: Independent trees, and the minwise tokens of the paths they start with.  A
+#: pair at the least similarity shares no such path once in 6,000 cases.
 TREES = 16
-#: Minwise tokens of a set; further branches choose among the first half.
+START = 3
+#: Minwise tokens of a set; paths use the first half.
 TOKENS = 128
 #: A large node branches by this many tokens at once, into (4/3) ** STEP branches.
 STEP = 4
 BRANCHES = 3
-#: Members of a node's main component with which each of many others is compared.
+#: Sets of a node's main component with which each of many others is compared.
 PARTNERS = 4
 #: A node of up to this many sets is compared exhaustively.
-SMALL_NODE = 16
+SMALL_NODE = 32
 #: Tokens whose bits agree in a pair worth confirming.  At a similarity of
-#: 0.75, 112 of 128 do on average; fewer than 90 happen once in 10 million.
-LEAST_AGREEING = 90
+#: 0.75, 112 of 128 do on average; fewer than 96 happen 3 times in 100,000.
+LEAST_AGREEING = 96
 
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
 _SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bits_a bigint, bits_b bigint, tokens array<int>"
@@ -86,98 +88,125 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow the similarity."""
     side = lambda s: sketches.select(*(F.col(c).alias(f"{c}_{s}") for c in ("n", "bits_a", "bits_b")), F.col("id").alias(s))
     differing = F.bit_count(F.expr("bits_a_a ^ bits_a_b")) + F.bit_count(F.expr("bits_b_a ^ bits_b_b"))
-    likely = (
+    return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where((differing <= TOKENS - LEAST_AGREEING) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
-        .select("a", "b", "n_a", "n_b")
+        .select("a", "b")
     )
-    likely = materialize(likely, "likely-pairs")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-    sets = materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     shared = F.size(F.array_intersect("x", "y"))
     return (
-        likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(shared >= similarity * (F.col("n_a") + F.col("n_b") - shared))
+        .where(shared >= similarity * (F.size("x") + F.size("y") - shared))
         .select("a", "b")
     )
 
 
-def _branches(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
+def _branches(members: DataFrame, tokens: DataFrame) -> DataFrame:
     """Deal the sets of each node to its children, several levels at once: each
     of a few branches takes STEP tokens that the node chooses.  The number of
     branches makes up for what a pair at the least similarity loses in them."""
     pick = lambda k: F.expr(f"tokens[cast(pmod(xxhash64(path, branch, {k}), {TOKENS // 2}) as int)]")
     return (
-        nodes.select("path", "id")
-        .join(tokens, "id")
+        members.join(tokens, "id")
         .select("id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
         .select(F.xxhash64("path", "branch", *(pick(k) for k in range(STEP))).alias("path"), "id")
     )
 
 
-def similar_links(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame:
-    """Links (a, b) that join all similar sets of ``summaries``, one row each:
-    every confirmed pair of small nodes, and pairs with one common partner where
-    a large node's sets are all similar to it."""
+def _across(rows: DataFrame, joined: DataFrame | None, *ids: str) -> DataFrame:
+    """Add the component of each id column; an id without links is its own."""
+    for i in ids:
+        if joined is None:
+            rows = rows.withColumn(f"of_{i}", F.col(i))
+        else:
+            own = joined.select(F.col("id").alias(i), F.col("component").alias(f"of_{i}"))
+            rows = rows.join(own, i, "left").withColumn(f"of_{i}", F.coalesce(f"of_{i}", i))
+    return rows
+
+
+def _partners(members: DataFrame) -> DataFrame:
+    """Pairs of each set outside its node's main component with the whole
+    component, or, where many are outside, with a few of its sets."""
+    few = F.col("outside") <= SMALL_NODE // 4
+    inside = members.where("of_id = main")
+    some = F.array(*(F.min_by("id", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)))
+    some = inside.where(~few).groupBy("path").agg(some.alias("ids")).select("path", F.explode("ids").alias("y"))
+    partners = inside.where(few).select("path", F.col("id").alias("y")).union(some)
+    outside = members.where("of_id <> main").select("path", F.col("id").alias("x"))
+    return outside.join(partners, "path").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
+def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame | None:
+    """The component of every set that is similar to another one, as (id,
+    component), or None if there is none.
+
+    A node is closed as soon as all its sets are in one component, for more links
+    between them would change nothing.  Sets outside a wide component are compared with
+    some of its sets in each node they share, and branch on without it.
+    """
     sketches = summaries.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
     tokens = summaries.select(F.col("doc_id").alias("id"), "tokens")
-    paths = tokens.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("path"), "id"
-    )
-    links, seen, across = None, None, None
+    roots = F.array(*(F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)))
+    paths = tokens.select(F.explode(roots).alias("path"), "id")
+    links, joined, seen, across, level = None, None, None, None, 0
     while True:
-        # A node's first set is another one in each node, so that the sets
-        # of a wide group meet over many partners.
-        first = F.min_by("id", F.xxhash64("path", "id")).alias("first")
-        nodes = paths.groupBy("path").agg(F.count("*").alias("size"), first).where("size > 1")
-        nodes = materialize(paths.join(materialize(nodes, "nodes"), "path"), "node-members")
-        small = nodes.where(F.col("size") <= SMALL_NODE).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+        # All nodes rank their sets alike, so a wide group meets over few partners.
+        rows = _across(paths, joined, "id")
+        first = F.min_by("id", F.xxhash64("id")).alias("first")
+        nodes = rows.groupBy("path").agg(F.count("*").alias("size"), first, F.min("of_id").alias("low"), F.max("of_id").alias("high"))
+        nodes = materialize(nodes.where("low < high").drop("low", "high"), "open-nodes")
+        members = materialize(paths.join(nodes, "path"), "node-members")
+        small = members.where(F.col("size") <= SMALL_NODE).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
         pairs = (
             small.select("ids", F.posexplode("ids").alias("k", "a"))
             .select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
-            .union(nodes.where(F.col("size") > SMALL_NODE).select(F.least("first", "id"), F.greatest("first", "id")))
+            .union(members.where(F.col("size") > SMALL_NODE).select(F.least("first", "id"), F.greatest("first", "id")))
             .where("a <> b")
         )
         pairs = (pairs if across is None else pairs.union(across)).distinct()
-        pairs = materialize(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            found = materialize(_confirmed(pairs, documents, sketches, similarity), "found-links")
-            links = found if links is None else links.union(found)
-            seen = pairs if seen is None else seen.union(pairs)
-        large = nodes.where(F.col("size") > SMALL_NODE).select("path", "id")
-        if large.isEmpty():
-            break
-
-        # Sets of one component need no further links between them: what is
-        # left to compare are those outside their node's largest component.
-        large = large.join(components(links), "id", "left").select("path", "id", F.coalesce("component", "id").alias("component"))
-        large = materialize(large, "large-nodes")
-        parts = large.groupBy("path", "component").agg(F.count("*").alias("n"))
-        main = parts.groupBy("path").agg(F.max_by("component", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
-        main = materialize(main.where("outside > 0"), "open-nodes")
-        outside = materialize(large.join(main, "path").where("component <> main"), "outside")
-        few = F.col("outside") <= SMALL_NODE // 2
-        # A few sets outside are compared with the whole node, many with some
-        # members of the component, others in each tree, and then, without
-        # it, with one another.
-        some = [F.min_by("id", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)]
-        members = large.join(main.where(~few).select("path", "main"), "path").where("component = main")
-        members = members.groupBy("path").agg(F.array(*some).alias("ids")).select("path", F.explode("ids").alias("y"))
-        partners = large.join(main.where(few).select("path"), "path").select("path", F.col("id").alias("y")).union(members)
-        across = (
-            outside.select("path", F.col("id").alias("x"))
-            .join(partners, "path")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        )
-        paths = materialize(_branches(outside.where(~few), tokens), "branches")
-    return links if links is not None else pairs
+        likely = _likely(_across(pairs, joined, "a", "b").where("of_a <> of_b"), sketches, similarity)
+        likely = materialize(likely if seen is None else likely.join(seen, ["a", "b"], "left_anti"), "likely-pairs")
+        if not likely.isEmpty():
+            seen = likely if seen is None else seen.union(likely)
+            wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+            texts = documents.join(wanted, "doc_id", "left_semi")
+            sets = materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
+            rest = likely
+            if joined is None:
+                # One partner of each set joins most groups; only pairs that are
+                # still apart need their full sets compared after that.
+                one = likely.groupBy("b").agg(F.min_by("a", F.xxhash64("a")).alias("a")).select("a", "b")
+                one = materialize(one, "first-pairs")
+                links = materialize(_confirmed(one, sets, similarity), "found-links")
+                joined = materialize(components(links), "joined")
+                rest = _across(likely.join(one, ["a", "b"], "left_anti"), joined, "a", "b").where("of_a <> of_b").select("a", "b")
+                rest = materialize(rest, "other-pairs")
+            found = materialize(_confirmed(rest, sets, similarity), "found-links")
+            if not found.isEmpty():
+                links = links.union(found)
+                joined = materialize(components(links), "joined")
+        large = _across(members.where(F.col("size") > SMALL_NODE).select("path", "id"), joined, "id")
+        parts = large.groupBy("path", "of_id").agg(F.count("*").alias("n"))
+        mixed = parts.groupBy("path").agg(F.max_by("of_id", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+        mixed = materialize(mixed.where("outside > 0"), "mixed-nodes")
+        if mixed.isEmpty():
+            return joined
+        large = materialize(large.join(mixed, "path"), "mixed-members")
+        across = _partners(large)
+        # Where a wide component and many sets outside it share nodes, the
+        # component is dealt out once more and then only met by partners.
+        paths = materialize(_branches((large if level == 0 else large.where("of_id <> main")).select("path", "id"), tokens), "branches")
+        level += 1
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -195,8 +224,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     groups = every.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("doc_id"))
     groups = materialize(groups.where("doc_id is not null"), "equal-sets")
     distinct = materialize(every.join(groups, [*digest, "doc_id"], "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")
-    joined = components(similar_links(documents, distinct, similarity)).withColumnsRenamed({"id": "doc_id"})
-    groups = groups.join(joined, "doc_id", "left").select(*digest, F.coalesce("component", "doc_id").alias("component_id"))
+    groups = _across(groups, joined_sets(documents, distinct, similarity), "doc_id").select(*digest, F.col("of_doc_id").alias("component_id"))
     return (
         every.select("doc_id", *digest)
         .join(materialize(groups, "groups"), digest, "left")
