@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingestkit.session import materialize
-
 K = 128
 SHINGLE_WORDS = 5
 _RANGE = float(1 << 64)
@@ -71,47 +69,44 @@ def fingerprints(documents: DataFrame, k: int = K) -> DataFrame:
     )
 
 
-def next_ids(documents: DataFrame) -> DataFrame:
-    """Each doc_id with the next one in ascending order; the first follows the
-    last.  Ids are dealt into ranges and ordered within each; one row per range
-    tells where the next range begins."""
-    spark = documents.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = documents.select("doc_id").repartitionByRange(partitions, "doc_id").withColumn("part", F.spark_partition_id())
-    ids = materialize(ids, "id-ranges")
-    firsts = ids.groupBy("part").agg(F.min("doc_id").alias("first"))
-    follows = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.min("first").over(Window.partitionBy()))
-    firsts = materialize(firsts.select("part", follows.alias("follows")), "range-starts")
-    inside = ids.withColumn("next", F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id")))
-    return inside.join(firsts, "part").select("doc_id", F.coalesce("next", "follows").alias("next_id"))
+def _range_starts(documents: DataFrame) -> list[int]:
+    """Where ranges of doc_id begin that hold about equally many documents; at
+    most four numbers per shuffle partition."""
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = documents.select("doc_id").where("doc_id is not null").repartitionByRange(ranges, "doc_id")
+    starts = ids.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.min("doc_id").alias("start"))
+    return sorted(r.start for r in starts.collect()) or [0]
 
 
 def edited_fingerprints(documents: DataFrame, k: int = K) -> DataFrame:
     """Compare every document with an edited copy of it and with the next one.
 
     The edited text has its last half replaced by as many code points from the
-    start of the next document in doc_id order, or by all it has.  Needs unique
-    doc_id; a null text counts as empty.
+    start of the next document in doc_id order, or by all it has; the first
+    document follows the last.  Needs unique doc_id; a null text counts as empty.
+
+    Texts move once, into ranges of doc_id that are ordered one by one.  The first
+    document of each range also visits the end of the range before it.
     """
-    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
-    order = materialize(next_ids(documents), "next-ids")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    wanted = order.join(own.select("doc_id", half.alias("taken")), "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "taken")
-    prints = own.join(wanted, "doc_id").select(
-        "doc_id",
-        "for_id",
-        "n_chars",
-        sketch(F.col("text"), k).alias("sketch"),
-        F.expr("left(text, n_chars - n_chars div 2)").alias("head"),
-        F.expr("left(text, taken)").alias("given"),
+    starts = _range_starts(documents)
+    part = F.greatest(F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("doc_id"))), F.lit(1)) - 1
+    before = F.pmod(F.col("part") - 1, F.lit(len(starts)))
+    own, visit = F.struct("part", F.lit(False).alias("visits")), F.struct(before.alias("part"), F.lit(True).alias("visits"))
+    placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), part.alias("part")).select(
+        "doc_id", "text", F.explode(F.when(F.col("doc_id").isin(starts), F.array(own, visit)).otherwise(F.array(own))).alias("place")
     )
-    prints = materialize(prints, "sketches")
-    follower = prints.select(F.col("for_id").alias("doc_id"), F.col("sketch").alias("next_sketch"), F.col("given"))
-    edited = F.concat("head", "given")
+    order = Window.partitionBy("part").orderBy("visits", "doc_id")
+    length = F.char_length("text")
+    edited = F.expr("concat(left(text, n_chars - n_chars div 2), left(next_text, n_chars div 2))")
     return (
-        prints.select("doc_id", "n_chars", "sketch", "head")
-        .join(follower, "doc_id")
-        .select("doc_id", "n_chars", "sketch", "next_sketch", F.sha2(edited, 256).alias("edited_sha256"), sketch(edited, k).alias("edited_sketch"))
+        placed.select("doc_id", "text", "place.*")
+        .withColumn("next_text", F.lead("text").over(order))
+        .withColumn("n_chars", length)
+        .withColumn("edited", F.when(F.col("visits"), F.lit("")).otherwise(edited))
+        .select("part", "visits", "doc_id", F.col("n_chars").cast("long").alias("n_chars"), sketch(F.col("text"), k).alias("sketch"), F.sha2("edited", 256).alias("edited_sha256"), sketch(F.col("edited"), k).alias("edited_sketch"))
+        .withColumn("next_sketch", F.lead("sketch").over(order))
+        .where(~F.col("visits"))
+        .select("doc_id", "n_chars", "sketch", "next_sketch", "edited_sha256", "edited_sketch")
     )
 
 
