@@ -123,17 +123,34 @@ def _branches(members: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _across(rows: DataFrame, joined: DataFrame | None, *ids: str) -> DataFrame:
+def _across(rows: DataFrame, joined: DataFrame, *ids: str) -> DataFrame:
     """Add the component of each id column; an id without links is its own."""
     for i in ids:
-        if joined is None:
-            rows = rows.withColumn(f"of_{i}", F.col(i))
-        else:
-            own = joined.select(F.col("id").alias(i), F.col("component").alias(f"of_{i}"))
-            rows = rows.join(own, i, "left").withColumn(f"of_{i}", F.coalesce(f"of_{i}", i))
+        own = joined.select(F.col("id").alias(i), F.col("component").alias(f"of_{i}"))
+        rows = rows.join(own, i, "left").withColumn(f"of_{i}", F.coalesce(f"of_{i}", i))
     return rows
 
 
+def _full_sets_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The whole shingle set of every id in the pairs (a, b)."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = documents.join(wanted, "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """Pairs to compare in each node, of sets in different components: all of a
+    small node, and those with the node's first set in a large one."""
+    sets = F.sort_array(F.collect_set(F.struct("id", "of_id"))).alias("sets")
+    small = members.where(F.col("size") <= SMALL_NODE).groupBy("path").agg(sets)
+    others = F.expr("filter(slice(sets, k + 2, size(sets)), x -> x.of_id <> one.of_id)")
+    every = small.select("sets", F.posexplode("sets").alias("k", "one")).select("one", F.explode(others).alias("other"))
+    large = members.where((F.col("size") > SMALL_NODE) & (F.col("of_id") != F.col("first.of_id")))
+    return every.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).union(
+        large.select(F.least("first.id", "id"), F.greatest("first.id", "id"))
+    )
+
+
 def _partners(members: DataFrame) -> DataFrame:
     """Pairs of each set outside its node's main component with the whole
     component, or, where many are outside, with a few of its sets."""
@@ -146,52 +163,41 @@ def _partners(members: DataFrame) -> DataFrame:
     return outside.join(partners, "path").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame | None:
+def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame:
     """The component of every set that is similar to another one, as (id,
-    component), or None if there is none.
+    component).
 
-    A node is closed as soon as all its sets are in one component, for more links
-    between them would change nothing.  Sets outside a wide component are compared with
-    some of its sets in each node they share, and branch on without it.
+    The first tree joins most sets of a wide group over one comparison each.  After
+    that only sets in different components are compared, and a node is closed as
+    soon as all its sets are in one, for more links between them would change
+    nothing.  Sets outside a wide component are compared with some of its sets in
+    each node they share, and branch on without it.
     """
     sketches = summaries.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
     tokens = summaries.select(F.col("doc_id").alias("id"), "tokens")
-    roots = F.array(*(F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)))
-    paths = tokens.select(F.explode(roots).alias("path"), "id")
-    links, joined, seen, across, level = None, None, None, None, 0
+    roots = [F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)]
+    # All nodes rank their sets alike, so a wide group meets over few partners.
+    first = lambda *columns: F.min_by(F.struct(*columns), F.xxhash64("id")).alias("first")
+
+    tree = tokens.select(roots[0].alias("path"), "id")
+    heads = tree.groupBy("path").agg(F.count("*").alias("size"), first("id")).where("size > 1")
+    met = tree.join(heads, "path").where("id <> first.id").select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b"))
+    seen = materialize(_likely(met, sketches, similarity), "likely-pairs")
+    links = materialize(_confirmed(seen, _full_sets_of(seen, documents), similarity), "found-links")
+    joined = materialize(components(links), "joined")
+
+    rows = _across(tokens, joined, "id").select(F.explode(F.array(*roots)).alias("path"), "id", "of_id")
+    across, level = None, 0
     while True:
-        # All nodes rank their sets alike, so a wide group meets over few partners.
-        rows = _across(paths, joined, "id")
-        first = F.min_by("id", F.xxhash64("id")).alias("first")
-        nodes = rows.groupBy("path").agg(F.count("*").alias("size"), first, F.min("of_id").alias("low"), F.max("of_id").alias("high"))
+        nodes = rows.groupBy("path").agg(F.count("*").alias("size"), first("id", "of_id"), F.min("of_id").alias("low"), F.max("of_id").alias("high"))
         nodes = materialize(nodes.where("low < high").drop("low", "high"), "open-nodes")
-        members = materialize(paths.join(nodes, "path"), "node-members")
-        small = members.where(F.col("size") <= SMALL_NODE).groupBy("path").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-        pairs = (
-            small.select("ids", F.posexplode("ids").alias("k", "a"))
-            .select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
-            .union(members.where(F.col("size") > SMALL_NODE).select(F.least("first", "id"), F.greatest("first", "id")))
-            .where("a <> b")
-        )
-        pairs = (pairs if across is None else pairs.union(across)).distinct()
-        likely = _likely(_across(pairs, joined, "a", "b").where("of_a <> of_b"), sketches, similarity)
-        likely = materialize(likely if seen is None else likely.join(seen, ["a", "b"], "left_anti"), "likely-pairs")
+        members = materialize(rows.join(nodes, "path"), "node-members")
+        pairs = _apart(members)
+        pairs = (pairs if across is None else pairs.union(across)).distinct().join(seen, ["a", "b"], "left_anti")
+        likely = materialize(_likely(pairs, sketches, similarity), "likely-pairs")
         if not likely.isEmpty():
-            seen = likely if seen is None else seen.union(likely)
-            wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-            texts = documents.join(wanted, "doc_id", "left_semi")
-            sets = materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
-            rest = likely
-            if joined is None:
-                # One partner of each set joins most groups; only pairs that are
-                # still apart need their full sets compared after that.
-                one = likely.groupBy("b").agg(F.min_by("a", F.xxhash64("a")).alias("a")).select("a", "b")
-                one = materialize(one, "first-pairs")
-                links = materialize(_confirmed(one, sets, similarity), "found-links")
-                joined = materialize(components(links), "joined")
-                rest = _across(likely.join(one, ["a", "b"], "left_anti"), joined, "a", "b").where("of_a <> of_b").select("a", "b")
-                rest = materialize(rest, "other-pairs")
-            found = materialize(_confirmed(rest, sets, similarity), "found-links")
+            seen = seen.union(likely)
+            found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
             if not found.isEmpty():
                 links = links.union(found)
                 joined = materialize(components(links), "joined")
@@ -205,7 +211,8 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
         across = _partners(large)
         # Where a wide component and many sets outside it share nodes, the
         # component is dealt out once more and then only met by partners.
-        paths = materialize(_branches((large if level == 0 else large.where("of_id <> main")).select("path", "id"), tokens), "branches")
+        paths = _branches((large if level == 0 else large.where("of_id <> main")).select("path", "id"), tokens)
+        rows = materialize(_across(paths, joined, "id"), "branches")
         level += 1
 
 
