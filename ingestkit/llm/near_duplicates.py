@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.components import components
@@ -88,16 +88,16 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _alike(similarity: float) -> Column:
+    """Whether the sizes and bits of the sketches x and y allow the similarity."""
+    differing = F.bit_count(F.expr("x.bits_a ^ y.bits_a")) + F.bit_count(F.expr("x.bits_b ^ y.bits_b"))
+    return (differing <= TOKENS - LEAST_AGREEING) & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sizes and sketches allow the similarity."""
-    side = lambda s: sketches.select(*(F.col(c).alias(f"{c}_{s}") for c in ("n", "bits_a", "bits_b")), F.col("id").alias(s))
-    differing = F.bit_count(F.expr("bits_a_a ^ bits_a_b")) + F.bit_count(F.expr("bits_b_a ^ bits_b_b"))
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where((differing <= TOKENS - LEAST_AGREEING) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
-        .select("a", "b")
-    )
+    """The pairs (a, b) worth confirming."""
+    side = lambda s, sketch: sketches.select(F.col("id").alias(s), F.col("sketch").alias(sketch))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(_alike(similarity)).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -151,16 +151,18 @@ def _apart(members: DataFrame) -> DataFrame:
     )
 
 
-def _partners(members: DataFrame) -> DataFrame:
-    """Pairs of each set outside its node's main component with the whole
-    component, or, where many are outside, with a few of its sets."""
+def _partners(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs worth confirming of each set outside its node's main component with the
+    whole component, or, where many are outside, with a few of its sets.  The
+    sketches come along, so that the join itself drops hopeless pairs."""
     few = F.col("outside") <= SMALL_NODE // 4
     inside = members.where("of_id = main")
-    some = F.array(*(F.min_by("id", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)))
-    some = inside.where(~few).groupBy("path").agg(some.alias("ids")).select("path", F.explode("ids").alias("y"))
-    partners = inside.where(few).select("path", F.col("id").alias("y")).union(some)
-    outside = members.where("of_id <> main").select("path", F.col("id").alias("x"))
-    return outside.join(partners, "path").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    some = F.array(*(F.min_by("sketch", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)))
+    some = inside.where(~few).groupBy("path").agg(some.alias("sketches")).select("path", F.explode("sketches").alias("y"))
+    partners = inside.where(few).select("path", F.col("sketch").alias("y")).union(some)
+    outside = members.where("of_id <> main").select("path", F.col("sketch").alias("x"))
+    found = outside.join(partners, "path").where(_alike(similarity))
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
 def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -173,7 +175,8 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     nothing.  Sets outside a wide component are compared with some of its sets in
     each node they share, and branch on without it.
     """
-    sketches = summaries.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
+    sketch = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
+    sketches = summaries.select(F.col("doc_id").alias("id"), sketch.alias("sketch"))
     tokens = summaries.select(F.col("doc_id").alias("id"), "tokens")
     roots = [F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)]
     # All nodes rank their sets alike, so a wide group meets over few partners.
@@ -192,9 +195,9 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
         nodes = rows.groupBy("path").agg(F.count("*").alias("size"), first("id", "of_id"), F.min("of_id").alias("low"), F.max("of_id").alias("high"))
         nodes = materialize(nodes.where("low < high").drop("low", "high"), "open-nodes")
         members = materialize(rows.join(nodes, "path"), "node-members")
-        pairs = _apart(members)
-        pairs = (pairs if across is None else pairs.union(across)).distinct().join(seen, ["a", "b"], "left_anti")
-        likely = materialize(_likely(pairs, sketches, similarity), "likely-pairs")
+        likely = _likely(_apart(members).distinct(), sketches, similarity)
+        likely = (likely if across is None else likely.union(across)).distinct()
+        likely = materialize(likely.join(seen, ["a", "b"], "left_anti"), "likely-pairs")
         if not likely.isEmpty():
             seen = seen.union(likely)
             found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
@@ -208,7 +211,7 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
         if mixed.isEmpty():
             return joined
         large = materialize(large.join(mixed, "path"), "mixed-members")
-        across = _partners(large)
+        across = _partners(large.join(sketches, "id"), similarity)
         # Where a wide component and many sets outside it share nodes, the
         # component is dealt out once more and then only met by partners.
         paths = _branches((large if level == 0 else large.where("of_id <> main")).select("path", "id"), tokens)
