@@ -88,10 +88,12 @@ def run_polls(log: DataFrame, ok_status: int = OK_STATUS, with_body: bool = True
     fields = [F.col("_ok_at").alias("polled_at"), F.col("_ok_id").alias("attempt_id")]
     if with_body:
         fields.append(F.col("_ok_body").alias("body"))
-    # Runs without any 200 carry a NULL key and all meet in one join
-    # partition; on the preserved side of a left join adaptive execution
-    # splits that partition (skew join) instead of running it as one task.
-    joined = winners.join(responses.hint("merge"), "_ok_id", "left")
+    # Runs without any 200 have no attempt to fetch; a key made from the run
+    # spreads them over all partitions, and the condition keeps them unmatched.
+    spread = F.coalesce("_won_id", F.xxhash64(*RUN_KEY))
+    winners = winners.withColumnRenamed("_ok_id", "_won_id").withColumn("_fetch_id", spread)
+    fetched = (F.col("_fetch_id") == F.col("_ok_id")) & F.col("_won_id").isNotNull()
+    joined = winners.join(responses.hint("merge"), fetched, "left")
     first_ok = F.when(F.col("_ok_id").isNotNull(), F.struct(*fields))
     return joined.select(*RUN_KEY, "first_polled_at", first_ok.alias("first_ok"))
 
