@@ -141,15 +141,14 @@ def attempts_per_run(attempts: DataFrame) -> DataFrame:
 
 def orphan_attempts(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Endpoints polled but absent from the registry, with their volume."""
-    orphans = first_arrivals(attempts, "endpoint_id", "run_date", "polled_at").join(
-        endpoints.select("endpoint_id"), "endpoint_id", "left_anti"
-    )
-    return orphans.groupBy("endpoint_id").agg(
+    # Aggregated before the join, so that a busy endpoint joins as one row.
+    polled = first_arrivals(attempts, "endpoint_id", "run_date", "polled_at").groupBy("endpoint_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("run_date").alias("runs"),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
     )
+    return polled.join(endpoints.select("endpoint_id"), "endpoint_id", "left_anti")
 
 
 def missing_runs(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:

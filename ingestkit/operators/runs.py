@@ -26,6 +26,8 @@ RUN_KEY = ("endpoint_id", "run_date")
 # Seconds the daily job keeps polling after a run's first attempt.
 READY_TIMEOUT_S = 3000
 OK_STATUS = 200
+# Join keys over which the failed attempts of one run are dealt.
+RUN_PARTS = 16
 
 
 def attempt_facts(log: DataFrame) -> DataFrame:
@@ -166,17 +168,20 @@ def retry_success_runs(
     """Ready runs that had at least one failed attempt before the ready one.
 
     ``outcomes`` carries each run's ``first_polled_at`` and ready attempt's
-    ``ready_polled_at``.  Attempts are joined to their run on the run key;
-    adaptive execution splits a run that holds an outsized share of the
-    attempts (skew join), and only failed attempts take part.
+    ``ready_polled_at``.  Only failed attempts are joined to their run, and
+    those of one run are dealt over ``RUN_PARTS`` join keys, as one run can hold
+    an outsized share of all attempts.
     """
     ready = outcomes.where(F.col("ready_attempt_id").isNotNull()).select(
-        *RUN_KEY, "first_polled_at", "ready_polled_at"
+        *RUN_KEY,
+        "first_polled_at",
+        "ready_polled_at",
+        F.explode(F.sequence(F.lit(0), F.lit(RUN_PARTS - 1))).alias("_part"),
     )
     failed = first_arrivals(attempts, *RUN_KEY, "polled_at", "status_code").where(
         ~F.col("status_code").eqNullSafe(ok_status)
-    )
-    before = failed.join(ready, list(RUN_KEY)).where(
+    ).withColumn("_part", F.pmod(F.xxhash64("polled_at"), F.lit(RUN_PARTS)))
+    before = failed.join(ready, [*RUN_KEY, "_part"]).where(
         F.col("polled_at") < F.col("ready_polled_at")
     )
     counts = before.groupBy(*RUN_KEY, "first_polled_at", "ready_polled_at").agg(
