@@ -3,10 +3,11 @@
 Every document becomes the set of its five-word shingles.  Documents with equal
 sets are one from there on.  Each of several trees deals the sets to nodes by a
 path of minwise tokens, so that sets that share three quarters of their shingles
-often meet.  A small node is compared exhaustively.  In a large one all are
-compared with one of its sets; if that does not join them, the node branches
-again, by further tokens that it chooses.  A sketch of one bit per token drops
-hopeless pairs; the rest are confirmed on the full sets.
+often meet.  In a large node all are first compared with one of its sets, which
+joins most of a wide group.  Then all sets of a node that are still apart are
+compared with each other, whatever its size: texts around the same boilerplate
+share most tokens, so longer paths would not part them.  A sketch of one bit per
+token drops hopeless pairs; the rest are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,19 +23,17 @@ from ingestkit.llm.components import components
 from ingestkit.llm.words import bare, mix, pieces, shingles, words
 from ingestkit.session import materialize
 
-#: Independent trees, and the minwise tokens of the paths they start with.  A
+#: Independent trees, and the minwise tokens of their paths.  A
 #: pair at the least similarity shares no such path once in 6,000 cases.
 TREES = 16
 START = 3
 #: Minwise tokens of a set; paths use the first half.
 TOKENS = 128
-#: A large node branches by this many tokens at once, into (4/3) ** STEP branches.
-STEP = 4
-BRANCHES = 3
-#: Sets of a node's main component with which each of many others is compared.
-PARTNERS = 4
-#: A node of up to this many sets is compared exhaustively.
-SMALL_NODE = 32
+#: A node with more sets than this outside its main component is compared with one
+#: of its sets first.
+FEW_OUTSIDE = 32
+#: The comparisons of a large node are dealt out in blocks of about so many sets.
+BLOCK = 1000
 #: Tokens whose bits agree in a pair worth confirming.  At a similarity of
 #: 0.75, 112 of 128 do on average; fewer than 96 happen 3 times in 100,000.
 LEAST_AGREEING = 96
@@ -111,18 +110,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     )
 
 
-def _branches(members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Deal the sets of each node to its children, several levels at once: each
-    of a few branches takes STEP tokens that the node chooses.  The number of
-    branches makes up for what a pair at the least similarity loses in them."""
-    pick = lambda k: F.expr(f"tokens[cast(pmod(xxhash64(path, branch, {k}), {TOKENS // 2}) as int)]")
-    return (
-        members.join(tokens, "id")
-        .select("id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch"))
-        .select(F.xxhash64("path", "branch", *(pick(k) for k in range(STEP))).alias("path"), "id")
-    )
-
-
 def _across(rows: DataFrame, joined: DataFrame, *ids: str) -> DataFrame:
     """Add the component of each id column; an id without links is its own."""
     for i in ids:
@@ -138,31 +125,31 @@ def _full_sets_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
 
 
-def _apart(members: DataFrame) -> DataFrame:
-    """Pairs to compare in each node, of sets in different components: all of a
-    small node, and those with the node's first set in a large one."""
-    sets = F.sort_array(F.collect_set(F.struct("id", "of_id"))).alias("sets")
-    small = members.where(F.col("size") <= SMALL_NODE).groupBy("path").agg(sets)
-    others = F.expr("filter(slice(sets, k + 2, size(sets)), x -> x.of_id <> one.of_id)")
-    every = small.select("sets", F.posexplode("sets").alias("k", "one")).select("one", F.explode(others).alias("other"))
-    large = members.where((F.col("size") > SMALL_NODE) & (F.col("of_id") != F.col("first.of_id")))
-    return every.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).union(
-        large.select(F.least("first.id", "id"), F.greatest("first.id", "id"))
-    )
+def _mixed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """The sets (path, id) of all nodes that hold more than one component, with each
+    set's component, the node's main one, and how many sets are outside that."""
+    rows = materialize(_across(rows, joined, "id"), "node-sets")
+    parts = rows.groupBy("path", "of_id").agg(F.count("*").alias("n"))
+    nodes = parts.groupBy("path").agg(F.max_by("of_id", F.struct("n", "of_id")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+    return materialize(rows.join(materialize(nodes.where("outside > 0"), "mixed-nodes"), "path"), "mixed-sets")
+
+
+def _every_pair(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs worth confirming among all pairs of a node's sets that are in different
+    components.  The sketches come along, so that the join itself drops the rest."""
+    members = members.join(sketches, "id")
+    blocks = F.floor(F.col("outside") / BLOCK) + 1
+    x = members.where("of_id <> main").select("path", F.pmod(F.xxhash64("id"), blocks).alias("block"), F.col("of_id").alias("of_x"), F.col("sketch").alias("x"))
+    y = members.select("path", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "main", F.col("of_id").alias("of_y"), F.col("sketch").alias("y"))
+    once = (F.col("of_x") != F.col("of_y")) & ((F.col("of_y") == F.col("main")) | (F.col("x.id") < F.col("y.id")))
+    return x.join(y, ["path", "block"]).where(once & _alike(similarity)).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
-def _partners(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs worth confirming of each set outside its node's main component with the
-    whole component, or, where many are outside, with a few of its sets.  The
-    sketches come along, so that the join itself drops hopeless pairs."""
-    few = F.col("outside") <= SMALL_NODE // 4
-    inside = members.where("of_id = main")
-    some = F.array(*(F.min_by("sketch", F.xxhash64("path", "id", F.lit(k))) for k in range(PARTNERS)))
-    some = inside.where(~few).groupBy("path").agg(some.alias("sketches")).select("path", F.explode("sketches").alias("y"))
-    partners = inside.where(few).select("path", F.col("sketch").alias("y")).union(some)
-    outside = members.where("of_id <> main").select("path", F.col("sketch").alias("x"))
-    found = outside.join(partners, "path").where(_alike(similarity))
-    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+def _with_first(members: DataFrame) -> DataFrame:
+    """Pairs of each node's first set with those in other components."""
+    first = members.groupBy("path").agg(F.min_by(F.struct("id", "of_id"), F.xxhash64("id")).alias("first"))
+    found = members.join(first, "path").where("of_id <> first.of_id")
+    return found.select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b"))
 
 
 def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -170,10 +157,8 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     component).
 
     The first tree joins most sets of a wide group over one comparison each.  After
-    that only sets in different components are compared, and a node is closed as
-    soon as all its sets are in one, for more links between them would change
-    nothing.  Sets outside a wide component are compared with some of its sets in
-    each node they share, and branch on without it.
+    that only sets in different components are compared, for more links within one
+    would change nothing.
     """
     sketch = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
     sketches = summaries.select(F.col("doc_id").alias("id"), sketch.alias("sketch"))
@@ -189,34 +174,22 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     links = materialize(_confirmed(seen, _full_sets_of(seen, documents), similarity), "found-links")
     joined = materialize(components(links), "joined")
 
-    rows = _across(tokens, joined, "id").select(F.explode(F.array(*roots)).alias("path"), "id", "of_id")
-    across, level = None, 0
-    while True:
-        nodes = rows.groupBy("path").agg(F.count("*").alias("size"), first("id", "of_id"), F.min("of_id").alias("low"), F.max("of_id").alias("high"))
-        nodes = materialize(nodes.where("low < high").drop("low", "high"), "open-nodes")
-        members = materialize(rows.join(nodes, "path"), "node-members")
-        likely = _likely(_apart(members).distinct(), sketches, similarity)
-        likely = (likely if across is None else likely.union(across)).distinct()
-        likely = materialize(likely.join(seen, ["a", "b"], "left_anti"), "likely-pairs")
-        if not likely.isEmpty():
-            seen = seen.union(likely)
-            found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
-            if not found.isEmpty():
-                links = links.union(found)
-                joined = materialize(components(links), "joined")
-        large = _across(members.where(F.col("size") > SMALL_NODE).select("path", "id"), joined, "id")
-        parts = large.groupBy("path", "of_id").agg(F.count("*").alias("n"))
-        mixed = parts.groupBy("path").agg(F.max_by("of_id", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
-        mixed = materialize(mixed.where("outside > 0"), "mixed-nodes")
-        if mixed.isEmpty():
-            return joined
-        large = materialize(large.join(mixed, "path"), "mixed-members")
-        across = _partners(large.join(sketches, "id"), similarity)
-        # Where a wide component and many sets outside it share nodes, the
-        # component is dealt out once more and then only met by partners.
-        paths = _branches((large if level == 0 else large.where("of_id <> main")).select("path", "id"), tokens)
-        rows = materialize(_across(paths, joined, "id"), "branches")
-        level += 1
+    members = _mixed(tokens.select(F.explode(F.array(*roots)).alias("path"), "id"), joined)
+    for every in (False, True):
+        if every:
+            likely = _every_pair(members, sketches, similarity)
+        else:
+            likely = _likely(_with_first(members.where(F.col("outside") > FEW_OUTSIDE)).distinct(), sketches, similarity)
+        likely = materialize(likely.distinct().join(seen, ["a", "b"], "left_anti"), "likely-pairs")
+        if likely.isEmpty():
+            continue
+        seen = seen.union(likely)
+        found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
+        if not found.isEmpty():
+            links = links.union(found)
+            joined = materialize(components(links), "joined")
+            members = members if every else _mixed(members.select("path", "id"), joined)
+    return joined
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
