@@ -57,6 +57,23 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_family_with_shared_boilerplate(spark):
+    """Texts made up for the test: any two share about 0.68 of their shingles, and
+    some pairs 0.76."""
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    shared, texts = [word() for _ in range(200)], []
+    for _ in range(250):
+        own = [word() for _ in range(46)]
+        texts += [shared + own, shared + own[:14] + [word() for _ in range(32)]]
+    sets = [shingle_set(" ".join(t)) for t in texts]
+    assert all(100 * len(sets[i] & sets[i + 1]) >= 75 * len(sets[i] | sets[i + 1]) for i in range(0, 500, 2))
+    assert 100 * len(sets[0] & sets[2]) < 70 * len(sets[0] | sets[2])
+    family = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(family).collect()}
+    assert got == {i: i - i % 2 for i in range(500)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (51, 50), (60, 60), (None, 3)], "a bigint, b bigint")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(31)} | {(50, 50), (51, 50)}
