@@ -23,7 +23,7 @@ _RUN = r"[A-Za-z0-9+/_.\-]"
 CANDIDATE = rf"(?<!{_RUN})(?=[A-Za-z+/_.\-]*+[0-9]|[A-Z]{{16}}){_RUN}{{16,}}+={{0,2}}"
 _CONTEXT = 48
 #: Words before a string that tell what it is.
-KEY_WORDS = r"(?i)\b(token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?\b"
+KEY_WORDS = r"(?i:token|secret|password|passwd|passphrase|pwd|(?:api|access|private|secret|auth)[_-]?key|auth|bearer|credential)(?i:s)?(?![a-z]|[A-Z]{2})"
 #: How keys of widespread services begin.
 KEY_STARTS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{30,}$|^(sk|rk|pk)_(live|test)_|^xox[abprs]-|^AIza|^eyJ"
 PLAIN_WORDS = r"(?i)\b(commit|sha1|sha256|md5|checksum|digest|hash|version|uuid|id|page|url|isbn|phone|card)\b"
@@ -81,13 +81,15 @@ def with_features(found: DataFrame) -> DataFrame:
 
 def label_findings(found: DataFrame) -> DataFrame:
     """Label findings that need no review: those assigned to a name such as
-    token or password, or that begin like a known service's keys, are secrets (1); plain numbers, addresses, versions and
+    token or password, if quoted or more than a plain word, or that begin like a
+    known service's keys, are secrets (1); plain numbers, addresses, versions and
     paths, and what follows a word such as commit or checksum, are not (0).
     Other findings are left out."""
-    named = F.col("before").rlike(KEY_WORDS + "[\"']?\\s*[=:]\\s*[\"']?$") & F.col("value").rlike("[A-Za-z]")
+    more = F.col("value").rlike("[^A-Za-z]") | F.col("before").rlike("[\"']$")
+    named = F.col("before").rlike(KEY_WORDS + "[\"']?\\s*[=:]{1,2}>?\\s*[\"']?$") & F.col("value").rlike("[A-Za-z]") & more
     secret = named | F.col("value").rlike(KEY_STARTS)
     plain = F.col("value").rlike("^[0-9.\\-]+$|^[./]|//|[.][a-z]{2,4}(/|$)") | F.col("before").rlike(PLAIN_WORDS + "\\W*$")
-    return found.withColumn("label", F.when(secret, 1.0).when(plain | ~F.col("before").rlike(KEY_WORDS), 0.0)).where("label is not null")
+    return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label is not null")
 
 
 def train(findings: DataFrame, rows: int = TRAINING_ROWS, trees: int = 20) -> PipelineModel | None:

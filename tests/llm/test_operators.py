@@ -186,3 +186,9 @@ def test_secrets_are_found_and_masked(spark):
     assert all(r.is_secret == ("token" in r.before[-12:]) for r in rows)
     clean = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
     assert clean[3].count("[SECRET]") == 1 and "4000000000000003" in clean[3] and clean[90] is None and len(clean) == 42
+
+
+def test_findings_without_evidence_have_no_label(spark):
+    # Credentials made up for the test.
+    docs = spark.createDataFrame([(1, "GITHUB_TOKEN=Zk4tRb81LmQwe7T5uYx0"), (2, "we saw Zk4tRb81LmQwe7T5uYx0 there")], "doc_id bigint, text string")
+    assert [(r.doc_id, r.label) for r in secrets.label_findings(secrets.candidates(docs)).collect()] == [(1, 1.0)]
