@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-A pattern finds strings that could be keys or tokens.  A forest then judges each
+A pattern finds strings that could be keys or tokens, and whatever is assigned to
+a name such as password.  A forest then judges each
 from its length, its character transitions, how much of it ordinary words cover,
 whether it is part of a path, and the words around it.  All steps are DataFrame
 and ML pipeline operations in the JVM.
@@ -17,13 +18,18 @@ from pyspark.sql import functions as F
 
 from ingestkit.session import materialize
 
-#: A candidate: 16 or more characters of keys, with a digit among them.  The
+#: Words before a string that tell what it is, also within names such as
+#: DB_PASSWORD or clientSecret, but not in longer words such as secretary.
+KEY_WORDS = r"(?i:token|secret|password|passwd|passphrase|pwd|(?:api|access|private|secret|auth)[_-]?key|auth|bearer|credential)(?i:s)?(?![a-z]|[A-Z]{2})"
+#: A value assigned to such a name: up to the closing quote, or else to the next
+#: space.  The first look-behind is short, to pass over prose quickly.
+_NAMED = rf"(?<=[=:>]\s{{0,3}}[\"']?)(?<={KEY_WORDS}[\"']?\s{{0,3}}[=:]{{1,2}}>?\s{{0,3}}[\"']?)"
+_VALUE = r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"'=:>](?:\S*[^\s,;.)\]}>"'])?)"""
+#: Any other candidate: 16 or more characters of keys, with a digit among them.  The
 #: look-behind makes every run of such characters start once.
 _RUN = r"[A-Za-z0-9+/_.\-]"
-CANDIDATE = rf"(?<!{_RUN})(?=[A-Za-z+/_.\-]*+[0-9]|[A-Z]{{16}}){_RUN}{{16,}}+={{0,2}}"
+CANDIDATE = rf"{_NAMED}{_VALUE}|(?<!{_RUN})(?=[A-Za-z+/_.\-]*+[0-9]|[A-Z]{{16}}){_RUN}{{16,}}+={{0,2}}"
 _CONTEXT = 48
-#: Words before a string that tell what it is.
-KEY_WORDS = r"(?i:token|secret|password|passwd|passphrase|pwd|(?:api|access|private|secret|auth)[_-]?key|auth|bearer|credential)(?i:s)?(?![a-z]|[A-Z]{2})"
 #: How keys of widespread services begin.
 KEY_STARTS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{30,}$|^(sk|rk|pk)_(live|test)_|^xox[abprs]-|^AIza|^eyJ"
 PLAIN_WORDS = r"(?i)\b(commit|sha1|sha256|md5|checksum|digest|hash|version|uuid|id|page|url|isbn|phone|card)\b"
@@ -41,7 +47,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     # The text between candidates gives each one's place, also when it repeats.
     found = found.select("doc_id", "values", F.split("text", CANDIDATE, -1).alias("gaps"))
     steps = "transform(values, (v, i) -> length(gaps[i]) + if(i = 0, 0, length(values[greatest(i - 1, 0)])))"
-    parts = f"transform(values, (v, i) -> struct(v as value, right(gaps[i], {_CONTEXT}) as before, left(gaps[i + 1], {_CONTEXT}) as after))"
+    parts = f"transform(values, (v, i) -> struct(v as value, right(concat(if(i = 0, '', values[greatest(i - 1, 0)]), gaps[i]), {_CONTEXT}) as before, left(gaps[i + 1], {_CONTEXT}) as after))"
     return (
         found.select("doc_id", F.expr(steps).alias("steps"), F.expr(parts).alias("parts"))
         .select("doc_id", "steps", F.posexplode("parts").alias("n", "part"))
@@ -123,9 +129,14 @@ def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def redact(documents: DataFrame, secrets: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Put ``mask`` in place of every secret of a text; all else stays."""
-    values = secrets.where("is_secret").groupBy("doc_id").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    clean: Column = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mask)))
+    """Put ``mask`` in place of every secret of a text; all else stays.  Secrets of
+    16 or more characters are masked wherever they occur in the text, shorter ones,
+    which could be part of any word, only where they were found."""
+    values = secrets.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_secrets"))
+    # From the last to the first, so that the places before stay right.
+    cut = lambda text, x: F.concat(F.substring(text, F.lit(1), (x.start - 1).cast("int")), F.lit(mask), F.substring(text, (x.start + F.length(x.value)).cast("int"), F.length(text)))
+    long = F.array_sort(F.array_distinct(F.filter("_secrets.value", lambda v: F.length(v) >= 16)), lambda a, b: F.length(b) - F.length(a))
+    clean: Column = F.aggregate(long, F.aggregate("_secrets", F.col("text"), cut), lambda text, value: F.replace(text, value, F.lit(mask)))
     joined = documents.join(values, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
 

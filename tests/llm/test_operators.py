@@ -188,6 +188,18 @@ def test_secrets_are_found_and_masked(spark):
     assert clean[3].count("[SECRET]") == 1 and "4000000000000003" in clean[3] and clean[90] is None and len(clean) == 42
 
 
+def test_short_and_compound_named_secrets_are_masked(spark):
+    # Credentials made up for the test.
+    values = ["hunter{}x", "p@ss!w#{}$", "correct horse {} battery", "Zk{}tRb81LmQwe7T5uYx"]
+    names = ["password = ", "DB_PASSWORD=", "client_secret: ", "aws_secret_access_key = "]
+    data = [(i, f'set {names[i % 4]}"{values[i // 4 % 4].format(i)}" then see page 1234567890123456{i:03d} of hunters') for i in range(64)]
+    data += [(100, "GITHUB_TOKEN=ab!9 and a cab!9 stays"), (101, "the secretary: Miss Marple")]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in secrets.redact(docs, secrets.find_secrets(docs)).collect()}
+    assert all(clean[i] == f'set {names[i % 4]}"[SECRET]" then see page 1234567890123456{i:03d} of hunters' for i in range(64))
+    assert clean[100] == "GITHUB_TOKEN=[SECRET] and a cab!9 stays" and clean[101] == data[-1][1]
+
+
 def test_findings_without_evidence_have_no_label(spark):
     # Credentials made up for the test.
     docs = spark.createDataFrame([(1, "GITHUB_TOKEN=Zk4tRb81LmQwe7T5uYx0"), (2, "we saw Zk4tRb81LmQwe7T5uYx0 there")], "doc_id bigint, text string")
