@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from ingestkit.llm import bpe, language_crf, mixing, near_duplicates, secrets
 from ingestkit.session import materialize
 
-#: A text stays if at least this part of its words is in its main language.
-LEAST_SHARE = 0.5
+#: A text stays if its words' likeliest languages have this probability on average.
+LEAST_CLARITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and those without a main language."""
+    """Drop texts without a letter and those whose words have no
+    clear language.  Texts that switch languages stay."""
     found = language_crf.identify(docs, language_crf.train(docs))
-    kept = found.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("score") >= LEAST_SHARE))
+    kept = found.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("clarity") >= LEAST_CLARITY))
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 

@@ -163,11 +163,12 @@ def word_languages(piece: Piece, model: Crf) -> tuple[np.ndarray, np.ndarray]:
 
 
 def identify(documents: DataFrame, model: Crf) -> DataFrame:
-    """doc_id, lang_pred, score and shares, for every whole text.
+    """doc_id, lang_pred, score, clarity and shares, for every whole text.
 
     ``shares`` maps each language to its part of the text's words; lang_pred has
-    the largest and ``score`` is its size.  A text that is null or has no letter
-    is ``und`` with score 0.
+    the largest and ``score`` is its size.  ``clarity`` is the mean of each word's
+    highest probability, so it is also high where a text switches languages.  A
+    text that is null or has no letter is ``und`` with score and clarity 0.
     """
     names = model.languages
 
@@ -176,12 +177,13 @@ def identify(documents: DataFrame, model: Crf) -> DataFrame:
             ids, lettered = bare(batch.column(0)), bare(batch.column(2)).to_numpy(zero_copy_only=False)
             for piece in pieces(bare(batch.column(1))):
                 n = len(piece.offsets) - 1
-                shares = np.zeros((n, len(names)))
+                shares, clarity = np.zeros((n, len(names))), np.zeros(n)
                 if names:
                     chance, rows = word_languages(piece, model)
                     full = np.flatnonzero(np.diff(rows))
                     if len(full):
                         shares[full] = np.add.reduceat(chance, rows[full], axis=0) / np.diff(rows)[full, None]
+                        clarity[full] = np.add.reduceat(chance.max(1), rows[full]) / np.diff(rows)[full]
                 known = lettered[piece.first : piece.first + n].astype(bool) & (shares.sum(1) > 0)
                 best = shares.argmax(1) if names else np.zeros(n, int)
                 top = np.where(known, np.clip(shares.max(1, initial=0), 0, 1), 0.0)
@@ -190,13 +192,14 @@ def identify(documents: DataFrame, model: Crf) -> DataFrame:
                         ids.slice(piece.first, n),
                         pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string()),
                         pa.array(top),
+                        pa.array(np.where(known, clarity, 0.0)),
                         pa.array([list(zip(names, s)) for s in shares.tolist()], pa.map_(pa.string(), pa.float64())),
                     ],
-                    ["doc_id", "lang_pred", "score", "shares"],
+                    ["doc_id", "lang_pred", "score", "clarity", "shares"],
                 )
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return documents.select("doc_id", "text", lettered).mapInArrow(run, "doc_id bigint, lang_pred string, score double, shares map<string, double>")
+    return documents.select("doc_id", "text", lettered).mapInArrow(run, "doc_id bigint, lang_pred string, score double, clarity double, shares map<string, double>")
 
 
 def train(documents: DataFrame) -> Crf:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ingestkit.llm import bpe, fingerprints, kneser_ney, language_crf, mixing, near_duplicates, quality, secrets, toxicity, vector_search
 from ingestkit.llm.components import components
 
@@ -156,6 +157,17 @@ def test_languages_of_texts_and_switched_words(docs, rows):
     assert (chance.argmax(1) == [0] * 12 + [1] * 12).mean() > 0.9
 
 
+def test_texts_that_switch_languages_stay(spark, docs):
+    rng = random.Random(6)
+    third = "qar wex jid huq vyx gaz".split()
+    other = lambda n: " ".join(rng.choice(third) + rng.choice(third) for _ in range(n))
+    known = [(i, other(40), "zz", "s", 0) for i in range(100, 130)]
+    mixed = [(i, f"{prose(rng, 20)} {prose(rng, 20, 'yy')} {other(20)}", None, "s", 0) for i in range(200, 210)]
+    every = docs.drop("token").union(spark.createDataFrame(known + mixed, SCHEMA))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, every, "").collect()}
+    assert kept >= set(range(200, 210)) and not kept & {72, 73, 74}
+
+
 def test_toxic_words_are_found_when_bent(spark):
     rng = random.Random(2)
     # Insults made up for the test.
