@@ -14,11 +14,13 @@ SAMPLE_BYTES = 20_000
 
 def labelled_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES) -> tuple[pa.Array, list]:
     """Texts and labels of about ``rows`` rows of (text, label), chosen by a hash
-    of the text, so that the choice is the same in every run.  Rows with a null
-    in either column are left out."""
+    of the text, so that the choice is the same in every run.  Equal rows count
+    once, and there are never more than twice ``rows``.  Rows with a null in either
+    column are left out."""
     usable = labelled.select("text", "label").where(F.col("text").isNotNull() & F.col("label").isNotNull() & (F.octet_length("text") <= longest))
     share = min(1.0, rows / max(labelled.where(F.col("label").isNotNull()).count(), 1))
     chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen = chosen.distinct().orderBy(F.xxhash64("text"), "text", "label").limit(2 * rows)
     table = chosen.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     return table["text"].combine_chunks().cast(pa.large_string()) if table.num_rows else pa.array([], pa.large_string()), table["label"].to_pylist()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ingestkit.llm import bpe, fingerprints, kneser_ney, language_crf, mixing, near_duplicates, quality, secrets, toxicity, vector_search
 from ingestkit.llm.components import components
+from ingestkit.llm.samples import labelled_sample
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 VOCABULARY = {"xx": "zor bal tik mun pov rez".split(), "yy": "éla oui dâme feu lune nuit".split()}
@@ -168,6 +169,12 @@ def test_texts_that_switch_languages_stay(spark, docs):
     assert kept >= set(range(200, 210)) and not kept & {72, 73, 74}
 
 
+def test_sample_takes_a_frequent_text_once(spark):
+    rows = [("often", 1)] * 500 + [(f"text {i}", i % 2) for i in range(100)]
+    texts, labels = labelled_sample(spark.createDataFrame(rows, "text string, label int"), 600)
+    assert len(texts) == len(labels) == 101 and texts.to_pylist().count("often") == 1
+
+
 def test_toxic_words_are_found_when_bent(spark):
     rng = random.Random(2)
     # Insults made up for the test.
