@@ -2,12 +2,8 @@
 
 Tasks count word pairs of their texts and Spark adds the counts up.  The model is
 a folder of sorted hash arrays on shared storage: one entry per word, and one per
-word pair seen at least twice.  Workers map the arrays into memory and search
+word pair.  Workers map the arrays into memory and search
 them, so a model may be larger than a worker's memory.
-
-Pairs seen once are counted in all statistics but not stored: their discount is
-their whole count, which the word's back-off weight passes on, so the
-probabilities still add up to one.
 """
 
 from __future__ import annotations
@@ -42,7 +38,7 @@ class Model(NamedTuple):
     train_tokens: int
     vocabulary: int
     unseen: float
-    discounts: tuple[float, float]
+    discounts: tuple[float, float, float]
 
 
 def _tokens(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,13 +146,13 @@ def train(documents: DataFrame) -> Model:
     times = lambda n, *of: [F.count_if(F.col(n) == k).alias(f"{n}{k}") for k in of]
     stated = tokens.agg(F.sum("n").alias("N"), F.count("*").alias("V")).first()
     train_tokens, vocabulary = stated["N"] or 0, stated["V"]
-    _, two, more = _discounts([0, 0, 0, 0]) if not vocabulary else _discounts(list(pairs.agg(*times("n", 1, 2, 3, 4)).first()))
+    one, two, more = _discounts([0, 0, 0, 0]) if not vocabulary else _discounts(list(pairs.agg(*times("n", 1, 2, 3, 4)).first()))
 
     # By a word's half hash: how many words it follows, and what follows it.
     after = pairs.groupBy(F.expr("key & 4294967295").alias("half")).agg(F.count("*").alias("lefts"))
     follow = pairs.groupBy(F.shiftrightunsigned("key", 32).alias("half")).agg(
         F.sum("n").alias("total"),
-        (F.count_if(F.col("n") == 1) + two * F.count_if(F.col("n") == 2) + more * F.count_if(F.col("n") > 2)).alias("saved"),
+        (one * F.count_if(F.col("n") == 1) + two * F.count_if(F.col("n") == 2) + more * F.count_if(F.col("n") > 2)).alias("saved"),
     )
     after = materialize(after, "left-contexts")
     kinds = after.agg(F.sum("lefts").alias("all"), *times("lefts", 1, 2, 3, 4), F.count_if(F.col("lefts") > 2).alias("many")).first()
@@ -182,11 +178,11 @@ def train(documents: DataFrame) -> Model:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return Model(
         _write_arrays(stats, f"{folder}/words", _WORD, shards),
-        _write_arrays(pairs.where("n > 1"), f"{folder}/pairs", np.dtype("<i8"), shards),
+        _write_arrays(pairs, f"{folder}/pairs", np.dtype("<i8"), shards),
         train_tokens,
         vocabulary,
         unseen,
-        (two, more),
+        (one, two, more),
     )
 
 
@@ -197,7 +193,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stats, pair_counts = _Arrays(model.words, _WORD), _Arrays(model.pairs, np.dtype("<i8"))
-        two, more = model.discounts
+        one, two, more = model.discounts
         for batch in batches:
             ids = bare(batch.column(0))
             for piece in pieces(bare(batch.column(1)), _PIECE // 2):
@@ -211,7 +207,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 lower = np.where(word["lower"] > 0, word["lower"], model.unseen)[here]
                 total = word["total"][before]
                 backoff = np.where(total > 0, word["backoff"][before], 1.0)
-                kept = np.where(n > 2, n - more, np.where(n == 2, n - two, 0.0))
+                kept = np.where(n > 2, n - more, np.where(n == 2, n - two, np.where(n == 1, n - one, 0.0)))
                 chance = kept / np.maximum(total, 1) + backoff * lower
                 count = word["count"][here]
                 base = np.log10((count + 1) / (model.train_tokens + model.vocabulary + 1))

@@ -118,6 +118,13 @@ def test_language_model_sums_to_one_and_matches_counts(spark, docs, rows):
     assert got[2].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (model.train_tokens + model.vocabulary + 1)) for w in (known[0], None)))
 
 
+def test_word_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "a b"), (1, "e d")], "doc_id bigint, text string")
+    tests = spark.createDataFrame([(0, "a b"), (1, "a d")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in kneser_ney.score(tests, kneser_ney.train(docs)).collect()}
+    assert got[0] > got[1] + 0.1
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(600, 8)).round(2)
