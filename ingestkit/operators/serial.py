@@ -7,11 +7,11 @@ get ``start_after + 1``, ``start_after + 2``, ... without gaps.
 
 A global ``row_number()`` would move every row into one task.  Instead the
 rows are range-partitioned on the key (even splits, since the key is
-unique), checkpointed so partition membership is fixed however often the
-result is recomputed or a task is retried, and numbered within each
-partition; the offset of each partition is a running sum over one count per
-partition, a table whose size is the partition count and which is
-therefore safe to broadcast.
+unique), sorted, and stored together with their place in their partition, so
+places stay fixed however often the result is recomputed or a task is
+retried.  That is the only shuffle of the rows.  The offset of each partition
+is a running sum over one count per partition, a table whose size is the
+partition count and which is therefore safe to broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from ingestkit.session import materialize
 
+# Low bits of a monotonically increasing id that count rows in a partition.
+_ROW_BITS = 33
+
 
 def assign_serial(
     df: DataFrame,
@@ -41,21 +44,24 @@ def assign_serial(
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order_by)
+    # Spark's increasing id is the partition number followed by 33 bits that
+    # count the partition's rows in their sorted order.
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_place", F.monotonically_increasing_id())
     )
     ranged = materialize(ranged)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    part = F.shiftright("_place", _ROW_BITS)
+    local = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*keys))
-    numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
-    new_id = F.lit(int(start_after)) + F.col("_offset") + F.col("_local")
-    return numbered.withColumn(id_column, new_id.cast("bigint")).drop("_part", "_local", "_offset")
+    numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    new_id = F.lit(int(start_after) + 1) + F.col("_offset") + local
+    return numbered.withColumn(id_column, new_id.cast("bigint")).drop("_part", "_place", "_offset")
 
 
 def max_id(table: DataFrame, id_column: str = "id") -> int:

@@ -53,3 +53,11 @@ def test_primary_key_violations(spark):
     assert got == {("null_id", None, 1), ("repeated", 2, 2), ("already_stored", 7, 1)}
     clean = spark.createDataFrame([(10,), (11,)], "id BIGINT")
     assert check_primary_key(clean, stored).count() == 0
+
+
+def test_rows_are_shuffled_once(spark):
+    """The stored rows are numbered in place: reading them back moves only one
+    count per partition."""
+    numbered = assign_serial(_keys(spark, 200, 3), ["run_date", "endpoint_id"])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "endpoint_id" not in "".join(l for l in plan.splitlines() if "Exchange" in l)
