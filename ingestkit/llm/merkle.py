@@ -139,10 +139,10 @@ def prove(leaves: DataFrame, group: str = "lang", order: str = "doc_id") -> Data
         F.col("tree").alias("of_tree"),
     )
     crown, root = _tree(crown, sizes["trees"])
-    crown = crown.join(root.withColumnRenamed("hash", "root"), "tree")
-    crown = materialize(crown.select("of_tree", F.col("hash").alias("subroot"), "root", F.col("steps").alias("upper_steps")), "subroots")
+    root = root.first()
+    crown = materialize(crown.select("of_tree", F.col("hash").alias("subroot"), F.col("steps").alias("upper_steps")), "subroots")
     return rows.join(crown, F.col("tree") == F.col("of_tree")).select(
-        "row.*", "subroot", "root", F.concat("steps", "upper_steps").alias("proof")
+        "row.*", "subroot", F.lit(root and root["hash"]).cast("string").alias("root"), F.concat("steps", "upper_steps").alias("proof")
     )
 
 
