@@ -27,6 +27,8 @@ NEGATIVES = 10
 LEAST_SHARE, MOST_SHARE = 30, 90
 #: Sign codes of each vector; each one leaves about 0.6 of the length before it.
 CODES = 8
+#: So many codes are read before any row is ruled out.
+CODES_AT_ONCE = 3
 #: Anchors are rotated too, and rounded to so many bits.
 ANCHOR_BITS = 8
 #: Vectors or anchors that one task holds at once, at most and (for small tables) at least.
@@ -45,9 +47,10 @@ def rotation(size: int) -> np.ndarray:
 
 def _pack(bits: np.ndarray) -> np.ndarray:
     """Bits of the last axis as 64-bit words."""
+    words = np.zeros((*bits.shape[:-1], -(-bits.shape[-1] // 64) * 8), np.uint8)
     packed = np.packbits(bits, axis=-1, bitorder="little")
-    padding = [(0, 0)] * (bits.ndim - 1) + [(0, -packed.shape[-1] % 8)]
-    return np.ascontiguousarray(np.pad(packed, padding)).view("<u8")
+    words[..., : packed.shape[-1]] = packed
+    return words.view("<u8")
 
 
 def encode(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,67 +69,77 @@ def encode(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Shard(NamedTuple):
-    """Vectors of whole numbers with their codes (codes, words, rows), alignments
-    (codes, rows) and squared lengths."""
+    """Vectors of whole numbers with their codes (codes, words, rows), the number
+    of bits in each and their alignments (codes, rows), and squared lengths."""
 
     ids: np.ndarray
     labels: np.ndarray
     points: np.ndarray
     codes: np.ndarray
+    ones: np.ndarray
     aligned: np.ndarray
     squares: np.ndarray
 
+    def of_label(self, label: int) -> Shard:
+        rows = self.labels == label
+        return Shard(*(part[rows] if part is self.points else part[..., rows] for part in self))
+
 
 def shard_of(ids: np.ndarray, labels: np.ndarray, points: np.ndarray, codes: np.ndarray, aligned: np.ndarray) -> Shard:
+    codes = np.ascontiguousarray(codes.transpose(1, 2, 0))
     squares = np.einsum("ij,ij->i", points, points, dtype=np.float64)
-    return Shard(ids, labels, points, np.ascontiguousarray(codes.transpose(1, 2, 0)), np.ascontiguousarray(aligned.T), squares)
+    return Shard(ids, labels, points, codes, np.bitwise_count(codes).sum(axis=1, dtype=np.int32), np.ascontiguousarray(aligned.T), squares)
 
 
 def _common_bits(code: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """For each row, the sum of the anchor's values where the row has a bit."""
     total = np.zeros(code.shape[1], np.int32)
-    for bit, plane in enumerate(planes):
+    for plane in planes[::-1]:
+        total <<= 1
         for word, wanted in zip(code, plane):
-            total += np.bitwise_count(word & wanted).astype(np.int32) << bit
+            total += np.bitwise_count(word & wanted)
     return total
 
 
-def candidates(anchor: np.ndarray, shard: Shard, rows: np.ndarray, windows: list[tuple[float, float]], k: int) -> np.ndarray:
-    """Those of the given rows that can be among the k with the highest inner
+def candidates(anchor: np.ndarray, shard: Shard, allowed: np.ndarray, windows: list[tuple[float, float]], k: int) -> np.ndarray:
+    """Those of the allowed rows that can be among the k with the highest inner
     product inside one of the windows (lowest and highest score)."""
     size, shift = len(anchor), 2 ** (ANCHOR_BITS - 1)
-    squares = shard.squares[rows]
-    estimate, left = np.zeros(len(rows)), squares.copy()
-    turned, slack = anchor, np.zeros(len(rows))
+    length = np.linalg.norm(anchor)
+    rows, turned = slice(None), anchor
+    squares, estimate, slack = shard.squares, 0.0, 1e-3
+    left = squares
     for level in range(CODES):
         turned = turned @ rotation(size)
         step = max(np.abs(turned).max(), 1e-9) / (shift - 1)
         rounded = np.rint(turned / step).astype(np.int64)
         planes = _pack((rounded + shift) >> np.arange(ANCHOR_BITS)[:, None] & 1)
-        code, aligned = shard.codes[level][:, rows], shard.aligned[level][rows]
-        ones = _common_bits(code, np.full((1, len(code)), ~np.uint64(0)))
-        signed = 2 * (_common_bits(code, planes) - shift * ones) - rounded.sum()
-        estimate += aligned * signed * (step / np.sqrt(size))
+        aligned = shard.aligned[level][rows]
+        signed = 2 * (_common_bits(shard.codes[level][:, rows], planes) - shift * shard.ones[level][rows]) - rounded.sum()
+        estimate = estimate + aligned * (signed * (step / np.sqrt(size)))
         left = left - aligned**2
+        slack = slack + np.linalg.norm(turned - rounded * step) * np.abs(aligned)
+        if level < CODES_AT_ONCE - 1:
+            continue
         # What the codes leave over, and what rounding the anchor lost; the small
         # terms are far above the rounding errors of the sums.
-        slack = slack + np.linalg.norm(turned - rounded * step) * np.abs(aligned)
-        width = np.linalg.norm(anchor) * np.sqrt(np.maximum(left, 0) + 1e-9 * squares) + slack + 1e-3
+        width = length * np.sqrt(np.maximum(left, 0) + 1e-9 * squares) + slack
         least, most = estimate - width, estimate + width
-        wanted = np.zeros(len(rows), bool)
+        wanted = np.zeros(len(estimate), bool)
         for lowest, highest in windows:
-            possible = (most >= lowest) & (least <= highest)
-            certain = least[(least >= lowest) & (most <= highest)]
+            certain = least[allowed & (least >= lowest) & (most <= highest)]
             if len(certain) >= k:
-                possible &= most >= np.partition(certain, -k)[-k]
-            wanted |= possible
-        rows, estimate, left, slack, squares = rows[wanted], estimate[wanted], left[wanted], slack[wanted], squares[wanted]
+                lowest = max(lowest, np.partition(certain, -k)[-k])
+            wanted |= (most >= lowest) & (least <= highest)
+        kept = np.flatnonzero(wanted & allowed)
+        rows = kept if isinstance(rows, slice) else rows[kept]
+        allowed, squares, estimate, left, slack = (part[kept] for part in (allowed, squares, estimate, left, slack))
     return rows
 
 
-def best(anchor: np.ndarray, shard: Shard, rows: np.ndarray, windows: list[tuple[float, float]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def best(anchor: np.ndarray, shard: Shard, allowed: np.ndarray, windows: list[tuple[float, float]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each window, the ids and scores of its k best rows, ties to the smaller id."""
-    rows = candidates(anchor, shard, rows, windows, k)
+    rows = candidates(anchor, shard, allowed, windows, k)
     scores = (shard.points[rows].astype(np.float64) @ anchor).astype(np.int64)
     order = np.lexsort((shard.ids[rows], -scores))
     ids, scores = shard.ids[rows[order]], scores[order]
@@ -160,10 +173,14 @@ def _search(shard: pa.Table, anchors: pa.Table, same_label: bool, k: int) -> pa.
         ids, labels, points = shard["vec_id"].to_numpy(), shard["label"].to_numpy(), _matrix(shard["point"])
         codes = _matrix(shard["codes"]).view(np.uint64).reshape(len(ids), CODES, -1)
         held = shard_of(ids, labels, points, codes, _matrix(shard["aligned"]))
+        by_label: dict[int, Shard] = {}
         queries = _matrix(anchors["point"]).astype(np.float64)
         for anchor_id, label, query, windows in zip(anchors["vec_id"].to_pylist(), anchors["label"].to_pylist(), queries, anchors["windows"].to_pylist()):
-            rows = np.flatnonzero((labels == label) & (ids != anchor_id) if same_label else labels != label)
-            for number, near, scores in best(query, held, rows, [(w["lowest"], w["highest"]) for w in windows], k):
+            if same_label and label not in by_label:
+                by_label[label] = held.of_label(label)
+            part = by_label[label] if same_label else held
+            allowed = part.ids != anchor_id if same_label else part.labels != label
+            for number, near, scores in best(query, part, allowed, [(w["lowest"], w["highest"]) for w in windows], k):
                 found.append((np.full(len(near), anchor_id), np.full(len(near), number, np.int32), near, scores))
     if not found:
         return _FOUND.empty_table()

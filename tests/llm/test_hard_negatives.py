@@ -60,7 +60,7 @@ def test_codes_keep_every_wanted_row_and_drop_most(size):
     for anchor in points[:20].astype(float):
         scores = points @ anchor
         highest = np.quantile(scores, 0.9)
-        kept = hard_negatives.candidates(anchor, shard, np.arange(3000), [(-np.inf, np.inf), (0, highest)], 5)
+        kept = hard_negatives.candidates(anchor, shard, np.ones(3000, bool), [(-np.inf, np.inf), (0, highest)], 5)
         assert set(np.argsort(-scores)[:5]) <= set(kept)
         assert set(np.flatnonzero(scores == scores[scores <= highest].max())) <= set(kept)
         assert len(kept) < 1000
