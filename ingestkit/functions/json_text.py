@@ -17,6 +17,7 @@ runs rather than with raw rows.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from decimal import Decimal, InvalidOperation
 from typing import NamedTuple
@@ -179,6 +180,96 @@ def payload_facts(body: Column | str, keys=USER_KEYS) -> Column:
     return _facts.asNondeterministic()(F.col(body) if isinstance(body, str) else body)
 
 
+PAYLOAD_ELEMENTS = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("kind", T.StringType()),
+            T.StructField("missing", T.IntegerType()),
+            T.StructField("values", T.ArrayType(T.StringType())),
+        ]
+    )
+)
+
+
+def payload_elements_of(text, keys=USER_KEYS) -> list | None:
+    """Every element of a body that is a strict JSON array: its kind and, of an
+    object, how many of ``keys`` it lacks and their texts (NULL where absent or
+    JSON null).  None for any other body."""
+    try:
+        root = None if text is None else loads_strict(text)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(root, list):
+        return None
+    elements = []
+    for item in root:
+        kind = json_kind(item)
+        found = item if kind == "object" else {}
+        values = [_storable(field_text(found.get(k))) for k in keys]
+        elements.append({"kind": kind, "missing": sum(k not in found for k in keys), "values": values})
+    return elements
+
+
+def payload_elements(body: Column | str, keys=USER_KEYS) -> Column:
+    """Column of PAYLOAD_ELEMENTS for a column of response bodies."""
+    keys = tuple(keys)
+
+    @F.pandas_udf(PAYLOAD_ELEMENTS)
+    def _elements(texts: pd.Series) -> pd.Series:
+        return pd.Series([payload_elements_of(t, keys) for t in texts], dtype=object)
+
+    return _elements.asNondeterministic()(F.col(body) if isinstance(body, str) else body)
+
+
+# A whole string in either kind of quotes; one that never ends takes in the rest.
+_QUOTED = re.compile(r'"(?:[^"\\]|\\.)*(?:"|\\?$)|\'((?:[^\'\\]|\\.)*)(\'|\\?$)', re.DOTALL)
+_IN_QUOTES = re.compile(r'\\.|"', re.DOTALL)
+
+
+def double_quoted(text: str) -> str:
+    """The text with single-quoted strings written as JSON strings.  Strings that
+    never end stay as they are, and with them the text stays invalid."""
+
+    def inner(found: re.Match) -> str:
+        return {"\\'": "'", '"': '\\"'}.get(found[0], found[0])
+
+    def rewrite(found: re.Match) -> str:
+        return '"' + _IN_QUOTES.sub(inner, found[1]) + '"' if found[2] == "'" else found[0]
+
+    return _QUOTED.sub(rewrite, text)
+
+
+def leading_array(text: str) -> str | None:
+    """The strict JSON array that a text begins with, after white space, without
+    what follows; None if there is no whole one."""
+    start = len(text) - len(text.lstrip(" \t\n\r"))
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+    try:
+        value, end = decoder.raw_decode(text, start)
+    except (ValueError, RecursionError):
+        return None
+    return text[start:end] if isinstance(value, list) else None
+
+
+# Ways to mend a body that is not strict JSON, in order of preference.
+REPAIRS = {
+    "trailing_text": leading_array,
+    "quotes": double_quoted,
+    "both": lambda text: leading_array(double_quoted(text)),
+}
+
+
+def repaired(body: Column | str, repair: str) -> Column:
+    """Bodies after one of REPAIRS; NULL where it finds nothing to keep."""
+    mend = REPAIRS[repair]
+
+    @F.pandas_udf(T.StringType())
+    def _repaired(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else mend(t) for t in texts], dtype=object)
+
+    return _repaired.asNondeterministic()(F.col(body) if isinstance(body, str) else body)
+
+
 SUMMARY_FACTS = T.StructType(
     [
         T.StructField("root_kind", T.StringType()),

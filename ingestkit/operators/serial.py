@@ -64,6 +64,21 @@ def assign_serial(
     return numbered.withColumn(id_column, new_id.cast("bigint")).drop("_part", "_place", "_offset")
 
 
+def with_previous(df: DataFrame, series: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous_<column>``: the value in the row before, in ``order_by``
+    order within its series, NULL in the first.
+
+    ``series`` and ``order_by`` together are unique and never NULL.  All rows are
+    numbered once and joined with the number before, so that a series of any
+    length spreads over all tasks.
+    """
+    numbered = assign_serial(df, [*series, *order_by], id_column="_number")
+    before = numbered.select(
+        (F.col("_number") + 1).alias("_number"), *series, *[F.col(c).alias(f"previous_{c}") for c in columns]
+    )
+    return numbered.join(before, ["_number", *series], "left").drop("_number")
+
+
 def max_id(table: DataFrame, id_column: str = "id") -> int:
     """Largest id stored in ``table``, or 0 when it holds no rows."""
     value = table.agg(F.max(id_column)).first()[0]

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
-from ingestkit.operators import approx, attempts, payload, profiles, runs, summary, users
+from ingestkit.operators import approx, attempts, corrections, directory, outages, payload, profiles, runs, summary, users
 from ingestkit.sources import results
-from ingestkit.session import scratch_path
+from ingestkit.session import materialize, scratch_path
 from ingestkit.sinks.results import write_quarantine
+from ingestkit.sinks.versions import publish, read_published
 from ingestkit.sources.tables import read_table
 
 
@@ -214,6 +215,34 @@ def endpoint_reliability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def endpoint_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of time in which an endpoint gave no 200."""
+    return outages.endpoint_outages(_attempts(spark, folder))
+
+
+def late_data_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that the daily load would judge differently today."""
+    return corrections.late_data_corrections(_attempts(spark, folder))
+
+
+def quarantine_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected runs that a repaired body would make acceptable."""
+    return corrections.quarantine_repairs(_classified(spark, folder))
+
+
+def user_directory(
+    spark: SparkSession, folder: str, directory_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Replace the published directory of all endpoints' current users,
+    quarantine the unusable elements with their reason, and return the directory
+    (new locations when none are given)."""
+    path = directory_path or scratch_path(spark, "user-directory")
+    found = materialize(directory.response_users(directory.latest_usable_responses(_attempts(spark, folder))), "response-users")
+    write_quarantine(found.where(F.col("reason").isNotNull()), quarantine_path or scratch_path(spark, "unusable-users"))
+    publish(directory.current_users(found), path)
+    return read_published(spark, path)
+
+
 # Users table --------------------------------------------------------------
 
 
@@ -285,6 +314,11 @@ def bad_result_lines(spark: SparkSession, folder: str, quarantine_path: str | No
     return spark.read.parquet(path)
 
 
+def summary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published summary against the one it replaced."""
+    return results.summary_drift(read_table(spark, folder, "result_lines"))
+
+
 # Estimates ----------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.json_text import summary_facts
+from ingestkit.operators.serial import with_previous
 from ingestkit.operators.summary import SUMMARY_SCHEMA
 
 
@@ -75,3 +76,30 @@ def bad_result_lines(result_lines: DataFrame) -> DataFrame:
     return facts.select("write_id", "line_no", "path", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+def summary_drift(result_lines: DataFrame) -> DataFrame:
+    """Every summary ever published, with its change against the one it replaced.
+
+    Lines sharing ``path`` and ``line_no`` are one series, in order of
+    ``written_at``, then ``write_id``.  Lines without a usable total are passed
+    over.  Changes are NULL for the first summary of a series, and the average's
+    also where either average is.
+    """
+    lines = result_lines.dropDuplicates(["write_id", "line_no"])
+    facts = lines.select("write_id", "line_no", "path", "written_at", summary_facts("line").alias("facts"))
+    summaries = facts.select(
+        "write_id", "line_no", "path", "written_at", F.col("facts.total_records").alias("total_records"), F.col("facts.average_age").alias("average_age")
+    ).where(F.col("total_records").isNotNull())
+    drift = with_previous(summaries, ["path", "line_no"], ["written_at", "write_id"], ["write_id", "total_records", "average_age"])
+    change = lambda c: F.col(c) - F.col(f"previous_{c}")
+    return drift.select(
+        "write_id",
+        "line_no",
+        "path",
+        "total_records",
+        "average_age",
+        "previous_write_id",
+        change("total_records").alias("records_change"),
+        change("average_age").alias("average_change"),
+    )
