@@ -27,3 +27,26 @@ def users_per_day(users: DataFrame) -> DataFrame:
     return users.groupBy(F.to_date("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("users")
     )
+
+
+# Any character with the Unicode White_Space property.
+_SPACE = r"\p{IsWhite_Space}"
+
+
+def email_quality(accepted: DataFrame) -> DataFrame:
+    """Accepted users whose email has a fault, with the email as stored.
+
+    ``is_malformed``: without the white space around it, it holds white space or
+    is not one @ between at least one character on each side.  ``is_padded``: white
+    space at either end.  ``not_lower_case``: it differs from its lower-case form.
+    A NULL email has no fault.
+    """
+    email = F.col("email")
+    core = F.regexp_replace(email, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+    faults = {
+        "is_malformed": ~core.rlike(rf"\A[^@\p{{IsWhite_Space}}]+@[^@\p{{IsWhite_Space}}]+\z"),
+        "is_padded": email.rlike(rf"\A{_SPACE}|{_SPACE}\z"),
+        "not_lower_case": email != F.lower(email),
+    }
+    judged = accepted.where(email.isNotNull()).select("endpoint_id", "run_date", "email", *[f.alias(n) for n, f in faults.items()])
+    return judged.where("is_malformed or is_padded or not_lower_case")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
-from ingestkit.operators import approx, attempts, corrections, directory, outages, payload, profiles, runs, summary, users
+from ingestkit.operators import approx, attempts, corrections, daily_sketches, directory, outages, payload, profiles, runs, summary, users
 from ingestkit.sources import results
 from ingestkit.session import materialize, scratch_path
 from ingestkit.sinks.results import write_quarantine
@@ -143,6 +143,11 @@ def insert_columns(spark: SparkSession, folder: str) -> DataFrame:
     return payload.accepted_users(_classified(spark, folder))
 
 
+def accepted_email_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted users whose stored email has a fault."""
+    return users.email_quality(payload.accepted_users(_classified(spark, folder)))
+
+
 def rejected_runs(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine the rejected runs, with reason and raw first 200 body, and
     return the quarantine table (a new location when none is given)."""
@@ -334,6 +339,18 @@ def approx_seconds_to_ready_quantiles(spark: SparkSession, folder: str) -> DataF
     return approx.approx_quantiles(seconds, "seconds", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
+def weekly_ingest_estimates(
+    spark: SparkSession, folder: str, spans: DataFrame | None = None, summaries_path: str | None = None
+) -> DataFrame:
+    """Store one summary per run date (at a new location when none is given)
+    and estimate each span of days from the stored summaries alone; by default
+    the seven days that end on each run date."""
+    path = summaries_path or scratch_path(spark, "daily-summaries")
+    daily_sketches.store_days(daily_sketches.summarize_days(_classified(spark, folder)), path)
+    days = daily_sketches.stored_days(spark, path)
+    return daily_sketches.estimate_spans(days, spans if spans is not None else daily_sketches.weeks(days))
+
+
 def approx_heavy_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoints holding a large share of the attempts."""
     return approx.heavy_endpoints(_attempts(spark, folder))
