@@ -3,9 +3,10 @@
 Every document becomes the set of its five-word shingles.  Documents with equal
 sets are one from there on.  Each of several trees deals the sets to nodes by a
 path of minwise tokens, so that sets that share three quarters of their shingles
-often meet.  In a large node all are first compared with one of its sets, which
-joins most of a wide group.  Then all sets of a node that are still apart are
-compared with each other, whatever its size: texts around the same boilerplate
+often meet.  In a large node all are first compared with its most central set: copies
+that were each edited on their own resemble their original more than each other, and
+so meet over it.  This goes on for as long as it joins sets.  Then all sets of a node
+that are still apart are compared with each other, whatever its size: texts around the same boilerplate
 share most tokens, so longer paths would not part them.  A sketch of one bit per
 token drops hopeless pairs; the rest are confirmed on the full sets.
 """
@@ -13,6 +14,7 @@ token drops hopeless pairs; the rest are confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -145,11 +147,22 @@ def _every_pair(members: DataFrame, sketches: DataFrame, similarity: float) -> D
     return x.join(y, ["path", "block"]).where(once & _alike(similarity)).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
-def _with_first(members: DataFrame) -> DataFrame:
-    """Pairs of each node's first set with those in other components."""
-    first = members.groupBy("path").agg(F.min_by(F.struct("id", "of_id"), F.xxhash64("id")).alias("first"))
-    found = members.join(first, "path").where("of_id <> first.of_id")
-    return found.select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b"))
+def _centres(rows: DataFrame) -> DataFrame:
+    """The most central set of each node (path), as ``centre``: the one whose bits
+    differ least from those that most of the node's sets have.  ``rows`` has path and
+    the sketch of a set."""
+    bit = lambda k: F.shiftright("sketch.bits_a", k).bitwiseAND(F.lit(1))
+    usual = rows.groupBy("path").agg(F.count("*").alias("size"), *[F.sum(bit(k)).alias(f"ones_{k}") for k in range(64)]).where("size > 1")
+    mask = reduce(Column.bitwiseOR, [F.shiftleft((F.col(f"ones_{k}") * 2 > F.col("size")).cast("long"), k) for k in range(64)])
+    usual = materialize(usual.select("path", mask.alias("usual")), "usual-bits")
+    order = F.struct(F.bit_count(F.expr("sketch.bits_a ^ usual")), F.xxhash64("sketch.id"))
+    return rows.join(usual, "path").groupBy("path").agg(F.min_by("sketch.id", order).alias("centre"))
+
+
+def _with_centre(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs of each node's central set with its others."""
+    met = rows.join(centres, "path").where("id <> centre")
+    return met.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
 
 
 def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -164,32 +177,30 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     sketches = summaries.select(F.col("doc_id").alias("id"), sketch.alias("sketch"))
     tokens = summaries.select(F.col("doc_id").alias("id"), "tokens")
     roots = [F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)]
-    # All nodes rank their sets alike, so a wide group meets over few partners.
-    first = lambda *columns: F.min_by(F.struct(*columns), F.xxhash64("id")).alias("first")
-
-    tree = tokens.select(roots[0].alias("path"), "id")
-    heads = tree.groupBy("path").agg(F.count("*").alias("size"), first("id")).where("size > 1")
-    met = tree.join(heads, "path").where("id <> first.id").select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b"))
-    seen = materialize(_likely(met, sketches, similarity), "likely-pairs")
+    tree = sketches.join(tokens.select("id", roots[0].alias("path")), "id")
+    seen = materialize(_likely(_with_centre(tree, _centres(tree)), sketches, similarity), "likely-pairs")
     links = materialize(_confirmed(seen, _full_sets_of(seen, documents), similarity), "found-links")
     joined = materialize(components(links), "joined")
 
-    members = _mixed(tokens.select(F.explode(F.array(*roots)).alias("path"), "id"), joined)
-    for every in (False, True):
-        if every:
-            likely = _every_pair(members, sketches, similarity)
+    members, wide = _mixed(tokens.select(F.explode(F.array(*roots)).alias("path"), "id"), joined), True
+    while True:
+        if wide:
+            apart = members.where((F.col("outside") > FEW_OUTSIDE) & (F.col("of_id") != F.col("main"))).join(sketches, "id")
+            likely = _likely(_with_centre(members, _centres(apart)), sketches, similarity)
         else:
-            likely = _likely(_with_first(members.where(F.col("outside") > FEW_OUTSIDE)).distinct(), sketches, similarity)
+            likely = _every_pair(members, sketches, similarity)
         likely = materialize(likely.distinct().join(seen, ["a", "b"], "left_anti"), "likely-pairs")
-        if likely.isEmpty():
-            continue
         seen = seen.union(likely)
         found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
-        if not found.isEmpty():
+        gained = not found.isEmpty()
+        if gained:
             links = links.union(found)
             joined = materialize(components(links), "joined")
-            members = members if every else _mixed(members.select("path", "id"), joined)
-    return joined
+        if not wide:
+            return joined
+        if gained:
+            members = _mixed(members.select("path", "id"), joined)
+        wide = gained
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:

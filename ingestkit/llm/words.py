@@ -111,7 +111,7 @@ def shingles(found: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     first = np.repeat(found.rows[:-1] - rows[:-1], counts) + np.arange(rows[-1])
     runs = np.zeros(len(found.hashes) + size, np.uint64)
     for k in range(size):
-        runs[: len(found.hashes) - k] += found.hashes[k:] * _PLACE[k]
+        runs[: max(len(found.hashes) - k, 0)] += found.hashes[k:] * _PLACE[k]
     # A run must not take in words of the next row.
     for r in np.flatnonzero((n > 0) & (n < size)):
         own = found.hashes[found.rows[r] : found.rows[r + 1]]

@@ -76,6 +76,31 @@ def test_near_duplicates_in_a_family_with_shared_boilerplate(spark):
     assert got == {i: i - i % 2 for i in range(500)}
 
 
+def test_near_duplicates_of_edited_copies_meet_over_their_original(spark):
+    """Copies made up for the test: each shares 0.8 of its shingles with the original,
+    and about 0.66 with any other copy."""
+    rng = random.Random(6)
+    original = [f"w{rng.randrange(10**9)}" for _ in range(300)]
+    texts = [list(original)]
+    for _ in range(400):
+        copy = list(original)
+        at = rng.randrange(30, 270)
+        copy[at : at + 29] = [f"w{rng.randrange(10**9)}" for _ in range(29)]
+        texts.append(copy)
+    rows = [(1000 - i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got} == {600}
+
+
+@pytest.mark.parametrize("texts", [[None, ""], ["a b"], ["x" * 3_000_000], ["a b", "word " * 400_000, "c", None, "a b"]])
+def test_near_duplicates_of_very_short_and_long_texts(spark, texts):
+    rows = list(enumerate(texts))
+    sets = {i: shingle_set(t) for i, t in rows}
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    first = {i: min(j for j in sets if j == i or sets[i] and sets[j] == sets[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), first[i]) for i in sets}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (51, 50), (60, 60), (None, 3)], "a bigint, b bigint")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(31)} | {(50, 50), (51, 50)}
