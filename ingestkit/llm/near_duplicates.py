@@ -5,7 +5,7 @@ sets are one from there on.  Each of several trees deals the sets to nodes by a
 path of minwise tokens, so that sets that share three quarters of their shingles
 often meet.  In a large node all are first compared with its most central set: copies
 that were each edited on their own resemble their original more than each other, and
-so meet over it.  This goes on for as long as it joins sets.  Then all sets of a node
+so meet over it.  This goes on while it joins many sets.  Then all sets of a node
 that are still apart are compared with each other, whatever its size: texts around the same boilerplate
 share most tokens, so longer paths would not part them.  A sketch of one bit per
 token drops hopeless pairs; the rest are confirmed on the full sets.
@@ -34,6 +34,8 @@ TOKENS = 128
 #: A node with more sets than this outside its main component is compared with one
 #: of its sets first.
 FEW_OUTSIDE = 32
+#: Central sets are tried again while at least this share of their pairs is similar.
+LEAST_GAIN = 0.1
 #: The comparisons of a large node are dealt out in blocks of about so many sets.
 BLOCK = 1000
 #: Tokens whose bits agree in a pair worth confirming.  At a similarity of
@@ -122,7 +124,8 @@ def _across(rows: DataFrame, joined: DataFrame, *ids: str) -> DataFrame:
 
 def _full_sets_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The whole shingle set of every id in the pairs (a, b)."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Stored first: with its size known, Spark can send it to the texts.
+    wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted-sets")
     texts = documents.join(wanted, "doc_id", "left_semi")
     return materialize(texts.mapInArrow(_full_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
 
@@ -192,15 +195,15 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
         likely = materialize(likely.distinct().join(seen, ["a", "b"], "left_anti"), "likely-pairs")
         seen = seen.union(likely)
         found = materialize(_confirmed(likely, _full_sets_of(likely, documents), similarity), "found-links")
-        gained = not found.isEmpty()
-        if gained:
+        linked = found.count()
+        if linked:
             links = links.union(found)
             joined = materialize(components(links), "joined")
         if not wide:
             return joined
-        if gained:
+        if linked:
             members = _mixed(members.select("path", "id"), joined)
-        wide = gained
+        wide = linked >= LEAST_GAIN * likely.count() > 0
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
