@@ -226,6 +226,15 @@ def insert_columns(users: DataFrame, columns=STORED_FIELDS, keep=RUN_KEY) -> Dat
     return users.select(*keep, *columns)
 
 
+def load_columns(classified: DataFrame) -> DataFrame:
+    """What a load needs of each run: the texts of accepted ones, and the reason
+    and raw body of rejected ones only."""
+    body = F.when(F.col("reject_reason").isNotNull(), F.col("first_ok_body"))
+    return classified.select(
+        *RUN_KEY, "first_polled_at", "reject_reason", "first_ok_attempt_id", body.alias("first_ok_body"), *STORED_FIELDS
+    )
+
+
 def accepted_users(classified: DataFrame) -> DataFrame:
     """Accepted runs with the three texts the users table stores."""
     return insert_columns(classified.where(F.col("reject_reason").isNull()))

@@ -125,3 +125,27 @@ def test_ledger_makes_reruns_safe(spark):
     stopped.write.mode("append").parquet(ledger)
     user_ingest(spark, _log(spark), name, scratch_path(spark, "q3"), now=NOW, ledger_path=ledger)
     assert sorted(r.id for r in spark.table(name).collect()) == [1, 2, 3, 10]
+
+
+def test_a_rerun_adds_no_quarantine_rows_and_no_deleted_users(spark):
+    name, location = new_table(spark)
+    ledger, quarantine = scratch_path(spark, "ledger"), scratch_path(spark, "quarantine")
+    load = lambda log: user_ingest(spark, log, name, quarantine, now=NOW, users_location=location, ledger_path=ledger)
+    load(_log(spark))
+    # The user with the largest id is deleted on purpose.
+    kept = spark.createDataFrame(spark.table(name).where("id < 3").collect(), spark.table(name).schema)
+    name, location = new_table(spark)
+    append_rows(kept, ensure_table(spark, name, location) and name)
+    assert load(_log(spark)).appended.count() == 0
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2]
+    assert spark.read.parquet(quarantine).count() == 2
+    more = _log(spark).union(attempts_df(spark, [attempt(9, 20, 0, 200, json.dumps([user(9)])), attempt(10, 21, 0, 204, None)]))
+    assert [r.id for r in load(more).appended.collect()] == [4]
+    assert spark.read.parquet(quarantine).count() == 3
+
+
+def test_loads_store_bodies_of_rejected_runs_only(spark):
+    from ingestkit.operators.payload import classify_runs, load_columns
+
+    rows = load_columns(classify_runs(_log(spark))).collect()
+    assert {(r.reject_reason, r.first_ok_body) for r in rows} == {(None, None), ("empty_array", "[]"), ("not_ready", None)}
