@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
         .withColumn("limit", limit)
         .withColumn("full_at", level)
         .withColumn("per_weight", per_weight)
-        .withColumn("per_weight", F.min(F.when(F.col("per_weight") <= F.col("full_at"), F.struct("full_at", "per_weight"))).over(Window.partitionBy())["per_weight"])
+        .withColumn("place", F.row_number().over(filling))
+        .withColumn("per_weight", F.min(F.when(F.col("per_weight") <= F.col("full_at"), F.struct("place", "per_weight"))).over(Window.partitionBy())["per_weight"])
         .select("source", "source_size", F.least("limit", F.coalesce(F.col("weight") * F.col("per_weight"), "limit")).alias("target"))
     )
 
