@@ -97,21 +97,40 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.nd
     return both / both.sum(2, keepdims=True), ahead, back * local
 
 
+def _joined_words(texts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches of ``size`` words made of short texts in a row; the last one is
+    filled up from the first texts."""
+    grams = [g for text, start, _ in texts for g in np.split(text, start[1:])]
+    single = np.concatenate([s for _, _, s in texts])
+    for chosen in np.resize(np.arange(len(grams)), (-(-len(grams) // size), size)):
+        words = [grams[w] for w in chosen]
+        yield np.concatenate(words), np.cumsum([0, *map(len, words[:-1])]), single[chosen]
+
+
 def fit(texts: pa.Array, languages: list[str], iterations: int = ITERATIONS) -> Crf:
     """Learn from texts of known language.  Sequences that join stretches of two
-    texts teach how often, and between which languages, a text switches."""
+    texts teach how often, and between which languages, a text switches.  Short
+    texts of one language are learned from in a row."""
     names = sorted(set(languages))
     if not names:
         return Crf([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0), np.float32))
     half, rng = SEQUENCE_WORDS // 2, np.random.default_rng(0)
     parts, labels = [], []
+    short: dict[int, list] = {}
     for piece in pieces(texts):
         found = _features(piece)
         ends = np.r_[found.start[1:], len(found.grams)]
+        stretch = lambda a, b: (found.grams[found.start[a] : ends[b - 1]], found.start[a:b] - found.start[a], found.single[a:b])
         for r in range(len(piece.offsets) - 1):
-            for a in range(found.rows[r], found.rows[r + 1] - half + 1, half * 8):
-                parts.append((found.grams[found.start[a] : ends[a + half - 1]], found.start[a : a + half] - found.start[a], found.single[a : a + half]))
-                labels.append(names.index(languages[piece.first + r]))
+            label, (first, last) = names.index(languages[piece.first + r]), found.rows[r : r + 2]
+            if 0 < last - first < half:
+                short.setdefault(label, []).append(stretch(first, last))
+            for a in range(first, last - half + 1, half * 8):
+                parts.append(stretch(a, a + half))
+                labels.append(label)
+    for label, few in short.items():
+        parts.extend(_joined_words(few, half))
+        labels.extend([label] * (len(parts) - len(labels)))
     if len(parts) < 2:
         return Crf(names, np.zeros((FEATURES, len(names)), np.float32), np.zeros((len(names),) * 2, np.float32))
     # Half of the sequences go on in the same language, the others as it falls.
@@ -162,6 +181,34 @@ def word_languages(piece: Piece, model: Crf) -> tuple[np.ndarray, np.ndarray]:
     return chance.reshape(-1, k)[place], found.rows
 
 
+def _of_texts(piece: Piece, model: Crf) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's share of words per language, and its clarity."""
+    n = len(piece.offsets) - 1
+    shares, clarity = np.zeros((n, len(model.languages))), np.zeros(n)
+    if model.languages:
+        chance, rows = word_languages(piece, model)
+        full = np.flatnonzero(np.diff(rows))
+        if len(full):
+            shares[full] = np.add.reduceat(chance, rows[full], axis=0) / np.diff(rows)[full, None]
+            clarity[full] = np.add.reduceat(chance.max(1), rows[full]) / np.diff(rows)[full]
+    return shares, clarity
+
+
+def with_clear_language(documents: DataFrame, model: Crf, least: float) -> DataFrame:
+    """The rows of ``documents``, unchanged, whose text has a letter and at least
+    this clarity (see ``identify``).  They are judged where they are read, so no
+    text is shuffled.  Null texts go; equal rows stay or go together."""
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clear = [_of_texts(piece, model)[1] >= least for piece in pieces(bare(batch.column(place)))]
+            if clear:
+                yield batch.filter(pa.array(np.concatenate(clear)))
+
+    return documents.where(F.col("text").rlike(r"\p{L}")).mapInArrow(run, documents.schema)
+
+
 def identify(documents: DataFrame, model: Crf) -> DataFrame:
     """doc_id, lang_pred, score, clarity and shares, for every whole text.
 
@@ -177,13 +224,7 @@ def identify(documents: DataFrame, model: Crf) -> DataFrame:
             ids, lettered = bare(batch.column(0)), bare(batch.column(2)).to_numpy(zero_copy_only=False)
             for piece in pieces(bare(batch.column(1))):
                 n = len(piece.offsets) - 1
-                shares, clarity = np.zeros((n, len(names))), np.zeros(n)
-                if names:
-                    chance, rows = word_languages(piece, model)
-                    full = np.flatnonzero(np.diff(rows))
-                    if len(full):
-                        shares[full] = np.add.reduceat(chance, rows[full], axis=0) / np.diff(rows)[full, None]
-                        clarity[full] = np.add.reduceat(chance.max(1), rows[full]) / np.diff(rows)[full]
+                shares, clarity = _of_texts(piece, model)
                 known = lettered[piece.first : piece.first + n].astype(bool) & (shares.sum(1) > 0)
                 best = shares.argmax(1) if names else np.zeros(n, int)
                 top = np.where(known, np.clip(shares.max(1, initial=0), 0, 1), 0.0)

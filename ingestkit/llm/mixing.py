@@ -55,20 +55,26 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
     )
 
 
-def mix_sources(documents: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """One row per document: doc_id, size in words, source_size, target and
-    taken, the words that the mix takes from it.
+def _hash(doc_id: Column) -> Column:
+    return F.xxhash64(doc_id, F.lit("mix"))
 
-    A document is taken whole, as often as its source's target holds the source
-    whole, and once more if its hash is under the source's threshold.  Empty
-    and null texts have size 0 and add nothing.  A source without words has
-    target 0.  Only doc_id, source and text are used, and rows with one doc_id
-    are taken or left together.
-    """
-    sizes = materialize(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.col("doc_id"), F.lit("mix")).alias("hash")),
+
+def _times(hashed: Column) -> Column:
+    """How often the plan of a document's source takes it."""
+    under = F.shiftrightunsigned(hashed, 64 - (BUCKETS.bit_length() - 1) * LEVELS) < F.coalesce("plan.path", F.lit(0))
+    return F.col("plan.whole") + under.cast("long")
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return materialize(
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash(F.col("doc_id")).alias("hash")),
         "document-sizes",
     )
+
+
+def _plan(sizes: DataFrame, share: float, most: float, weights: tuple[int, ...]) -> DataFrame:
+    """One row per source: how often it is taken whole, and the threshold
+    (path) under which a document is taken once more."""
     per_source = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     plan = source_targets(per_source, share, most, weights)
     plan = plan.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
@@ -101,15 +107,40 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most: int = 2, weights
             F.coalesce("cut.bucket", F.col("last") + 1).alias("path"),
         )
         bounds = materialize(bounds, "thresholds")
-    under = F.shiftrightunsigned("hash", 64 - bits * LEVELS) < F.coalesce("path", F.lit(0))
     plan = plan.join(bounds.drop("rest"), same("source", "bound_source"), "left").select(
         F.col("source").alias("plan_source"), "source_size", "target", "whole", "path"
     )
-    return sizes.join(materialize(plan, "mix-plan"), same("source", "plan_source")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("whole") + under.cast("long"))).alias("taken")
+    return materialize(plan, "mix-plan")
+
+
+def mix_sources(documents: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """One row per document: doc_id, size in words, source_size, target and
+    taken, the words that the mix takes from it.
+
+    A document is taken whole, as often as its source's target holds the source
+    whole, and once more if its hash is under the source's threshold.  Empty
+    and null texts have size 0 and add nothing.  A source without words has
+    target 0.  Only doc_id, source and text are used, and rows with one doc_id
+    are taken or left together.
+    """
+    sizes = _sizes(documents)
+    plan = _plan(sizes, share, most, weights).alias("plan")
+    return sizes.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * _times(F.col("hash"))).alias("taken")
     )
 
 
+def mixed_documents(documents: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The rows of ``documents``, each as often as ``mix_sources`` takes it, with
+    their own columns.  Texts without words stay out.  A document's source and
+    hash decide, so texts meet only the plan, which has one row per source."""
+    plan = _plan(_sizes(documents), share, most, weights).alias("plan")
+    worded = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).alias("documents")
+    met = worded.join(plan, F.col("documents.source").eqNullSafe(F.col("plan.plan_source")))
+    row, times = F.struct(F.col("documents.*")), _times(_hash(F.col("documents.doc_id"))).cast("int")
+    return met.select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
+
+
 def mix_sources_job(spark: SparkSession, tables: str) -> DataFrame:
     """The mix of all documents of a tables folder."""
     return mix_sources(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -131,14 +131,18 @@ def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 def redact(documents: DataFrame, secrets: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Put ``mask`` in place of every secret of a text; all else stays.  Secrets of
     16 or more characters are masked wherever they occur in the text, shorter ones,
-    which could be part of any word, only where they were found."""
-    values = secrets.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_secrets"))
+    which could be part of any word, only where they were found.  Rows that repeat
+    a doc_id must repeat its text."""
+    values = secrets.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("found"))
+    # Stored first: with its size known, Spark can send it to the texts.
+    values = materialize(values, "secrets-by-document").alias("secrets")
     # From the last to the first, so that the places before stay right.
     cut = lambda text, x: F.concat(F.substring(text, F.lit(1), (x.start - 1).cast("int")), F.lit(mask), F.substring(text, (x.start + F.length(x.value)).cast("int"), F.length(text)))
-    long = F.array_sort(F.array_distinct(F.filter("_secrets.value", lambda v: F.length(v) >= 16)), lambda a, b: F.length(b) - F.length(a))
-    clean: Column = F.aggregate(long, F.aggregate("_secrets", F.col("text"), cut), lambda text, value: F.replace(text, value, F.lit(mask)))
-    joined = documents.join(values, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
+    long = F.array_sort(F.array_distinct(F.filter("secrets.found.value", lambda v: F.length(v) >= 16)), lambda a, b: F.length(b) - F.length(a))
+    clean: Column = F.aggregate(long, F.aggregate("secrets.found", F.col("documents.text"), cut), lambda text, value: F.replace(text, value, F.lit(mask)))
+    text = F.when(F.col("secrets.found").isNull(), F.col("documents.text")).otherwise(clean).alias("text")
+    joined = documents.alias("documents").join(values, F.col("documents.doc_id") == F.col("secrets.doc_id"), "left")
+    return joined.select(*[text if c == "text" else F.col(f"documents.`{c}`") for c in documents.columns])
 
 
 def secrets_job(spark: SparkSession, tables: str) -> DataFrame:

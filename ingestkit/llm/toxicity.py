@@ -29,13 +29,15 @@ DECAY = 0.6
 LANDMARKS = 200
 TRAINING_WORDS = 6000
 TRAINING_TEXTS = 6000
-_SYMBOLS = 28
-#: Letters count as lower case, some digits as the letters they stand for, and
-#: all letters beyond ASCII as one.  Other characters don't part a word.
+#: Letters beyond ASCII are dealt over this many symbols by the end of their code
+#: point, where upper and lower case mostly agree.
+_FAR_SYMBOLS = 16
+_SYMBOLS = 27 + _FAR_SYMBOLS
+#: Letters count as lower case, and some digits as the letters they stand for.
+#: Other characters don't part a word.
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[[ord(c) for c in "013457@"]] = [ord(c) - 96 for c in "oieasta"]
-_SYMBOL[0xC0:] = 27
 
 
 class StringKernelSvm(NamedTuple):
@@ -46,11 +48,20 @@ class StringKernelSvm(NamedTuple):
     text: np.ndarray
 
 
+def _symbols(data: np.ndarray) -> np.ndarray:
+    """The symbol of each character at its first byte, 0 elsewhere."""
+    symbols = _SYMBOL[data]
+    first = np.flatnonzero(data >= 0xC0)
+    last = first + 1 + (data[first] >= 0xE0) + (data[first] >= 0xF0)
+    symbols[first] = 27 + data[np.minimum(last, len(data) - 1)] % _FAR_SYMBOLS
+    return symbols
+
+
 def _letters(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols of all words, the word of each, and where each text's words
     begin.  Neighbouring words of one letter are one word: "a b c" is "abc"."""
     found = words(piece)
-    symbols = _SYMBOL[piece.data]
+    symbols = _symbols(piece.data)
     places = np.flatnonzero(symbols)
     word = np.searchsorted(found.start, places, "right") - 1
     single = np.bincount(word, minlength=len(found.start)) == 1
@@ -81,7 +92,7 @@ def _word_scores(symbols: np.ndarray, word: np.ndarray, n: int, weights: np.ndar
 
 def _of_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     piece = next(pieces(pa.array(texts), 1 << 40))
-    symbols = _SYMBOL[piece.data]
+    symbols = _symbols(piece.data)
     places = np.flatnonzero(symbols)
     return symbols[places], np.searchsorted(piece.offsets, places, "right") - 1
 
@@ -103,7 +114,7 @@ def _telling_words(texts: list[str], labels: list[int]) -> tuple[list[str], list
     marked = sorted((w for w in toxic if len(w) > 2 and toxic[w] > 2 and strength(w) > 16 + 0.02 * n1), key=lambda w: (-strength(w), w))
     others = sorted((w for w in clean if len(w) > 2 and 5 * toxic[w] / n1 <= 10 * clean[w] / n0), key=lambda w: (-clean[w], w))
     step = max(1, len(others) // TRAINING_WORDS)
-    return marked[: LANDMARKS // 2], others[: TRAINING_WORDS // 4] + others[TRAINING_WORDS // 4 :: step]
+    return marked, others[: TRAINING_WORDS // 4] + others[TRAINING_WORDS // 4 :: step]
 
 
 def _pooled(piece: Piece, weights: np.ndarray, bias: float) -> np.ndarray:
@@ -140,7 +151,8 @@ def fit(texts: pa.Array, labels: list[int]) -> StringKernelSvm:
     bent = [w[:i] + c + w[i + k :] for w in marked for i in range(1, len(w)) for c, k in (("x", 0), ("", 1)) if len(w) > 4]
     chosen = marked + bent + others
     side = np.r_[np.ones(len(marked) + len(bent)), -np.ones(len(others))]
-    landmarks = marked + others[:: max(1, len(others) // (LANDMARKS - len(marked)))][: LANDMARKS - len(marked)]
+    landmarks = marked[: LANDMARKS // 2]
+    landmarks = landmarks + others[:: max(1, len(others) // (LANDMARKS - len(landmarks)))][: LANDMARKS - len(landmarks)]
     symbols, word = _of_words(landmarks)
     table, length = np.zeros((size, len(landmarks))), np.zeros(len(landmarks))
     for at, code, weight in _subsequences(symbols, word):
