@@ -7,8 +7,10 @@ often meet.  In a large node all are first compared with its most central set: c
 that were each edited on their own resemble their original more than each other, and
 so meet over it.  This goes on while it joins many sets.  Then all sets of a node
 that are still apart are compared with each other, whatever its size: texts around the same boilerplate
-share most tokens, so longer paths would not part them.  A sketch of one bit per
-token drops hopeless pairs; the rest are confirmed on the full sets.
+share most tokens, so longer paths would not part them.  Two sketches drop hopeless
+pairs: one bit per token, and the parity of a set's shingles in each of many bins, which
+never differs in more bins than the sets differ in shingles.  The rest are confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -41,9 +43,12 @@ BLOCK = 1000
 #: Tokens whose bits agree in a pair worth confirming.  At a similarity of
 #: 0.75, 112 of 128 do on average; fewer than 96 happen 3 times in 100,000.
 LEAST_AGREEING = 96
+#: Bins whose parities tell how far two sets differ, in words of 64.  Sets of up to
+#: about a thousand shingles are told apart well; larger ones fill the bins.
+PARITY_WORDS = 16
 
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
-_SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bits_a bigint, bits_b bigint, tokens array<int>"
+_SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bits_a bigint, bits_b bigint, tokens array<int>, parity array<bigint>"
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -63,23 +68,29 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = np.zeros((2, len(found)), np.uint64)
         bits = np.zeros((len(found), TOKENS), np.uint8)
         tokens = np.zeros((len(found), TOKENS), np.uint32)
+        parity = np.zeros(len(found) * PARITY_WORDS, np.uint64)
         if len(full):
             every = np.concatenate(found)
             start = np.r_[0, np.cumsum(sizes[full])[:-1]]
             low[full] = np.add.reduceat(every, start)
             high[full] = np.add.reduceat(mix(every), start)
             short = (every >> np.uint64(32)).astype(np.uint32)
+            bin_word = ((every >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+            np.bitwise_xor.at(parity, np.repeat(np.arange(len(found)) * PARITY_WORDS, sizes) + bin_word, np.uint64(1) << (every % np.uint64(64)))
             for k in range(TOKENS):
                 least = np.minimum.reduceat((short ^ _SEEDS[k]) * (_SEEDS[TOKENS + k] | np.uint32(1)), start)
                 tokens[full, k] = least
                 bits[full, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
         packed = np.packbits(bits, axis=1).view(np.int64)
         kept = np.ascontiguousarray(tokens[:, : TOKENS // 2]).view(np.int32)
-        lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * kept.shape[1], kept.ravel())
+        lists = [
+            pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * (len(values) // max(len(found), 1)), values)
+            for values in (kept.ravel(), parity.view(np.int64))
+        ]
         columns = [sizes, low.view(np.int64), high.view(np.int64), packed[:, 0], packed[:, 1]]
         yield pa.RecordBatch.from_arrays(
-            [ids, *(pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns), lists],
-            ["doc_id", "n_shingles", "low", "high", "bits_a", "bits_b", "tokens"],
+            [ids, *(pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns), *lists],
+            ["doc_id", "n_shingles", "low", "high", "bits_a", "bits_b", "tokens", "parity"],
         )
 
 
@@ -92,9 +103,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(similarity: float) -> Column:
-    """Whether the sizes and bits of the sketches x and y allow the similarity."""
+    """Whether the sizes, bits and parities of the sketches x and y allow the similarity."""
     differing = F.bit_count(F.expr("x.bits_a ^ y.bits_a")) + F.bit_count(F.expr("x.bits_b ^ y.bits_b"))
-    return (differing <= TOKENS - LEAST_AGREEING) & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+    apart = reduce(Column.__add__, [F.bit_count(F.expr(f"x.parity[{k}] ^ y.parity[{k}]")) for k in range(PARITY_WORDS)])
+    return (
+        (differing <= TOKENS - LEAST_AGREEING)
+        & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+        & (apart * (1 + similarity) <= (F.col("x.n") + F.col("y.n")) * (1 - similarity))
+    )
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -176,7 +192,7 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     that only sets in different components are compared, for more links within one
     would change nothing.
     """
-    sketch = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b")
+    sketch = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b", "parity")
     sketches = summaries.select(F.col("doc_id").alias("id"), sketch.alias("sketch"))
     tokens = summaries.select(F.col("doc_id").alias("id"), "tokens")
     roots = [F.xxhash64(F.lit(t), F.slice("tokens", 1 + t * START, START)) for t in range(TREES)]
@@ -189,7 +205,8 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
     while True:
         if wide:
             apart = members.where((F.col("outside") > FEW_OUTSIDE) & (F.col("of_id") != F.col("main"))).join(sketches, "id")
-            likely = _likely(_with_centre(members, _centres(apart)), sketches, similarity)
+            met = materialize(_with_centre(members, _centres(apart)), "central-pairs")
+            likely = _likely(met, sketches, similarity)
         else:
             likely = _every_pair(members, sketches, similarity)
         likely = materialize(likely.distinct().join(seen, ["a", "b"], "left_anti"), "likely-pairs")
@@ -203,7 +220,7 @@ def joined_sets(documents: DataFrame, summaries: DataFrame, similarity: float =
             return joined
         if linked:
             members = _mixed(members.select("path", "id"), joined)
-        wide = linked >= LEAST_GAIN * likely.count() > 0
+        wide = linked >= LEAST_GAIN * met.count() > 0
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
