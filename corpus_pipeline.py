@@ -21,14 +21,15 @@ LEAST_CLARITY = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those whose words have no
     clear language.  Texts that switch languages stay."""
-    found = language_crf.identify(docs, language_crf.train(docs))
-    kept = found.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("clarity") >= LEAST_CLARITY))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return language_crf.with_clear_language(docs, language_crf.train(docs), LEAST_CLARITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates.  Rows without a
+    doc_id stay."""
+    # The documents to drop are few, so that Spark can often send them to the texts.
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(materialize(dropped, "near-duplicates-to-drop"), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources does; texts without words
     stay out.  A document taken twice is there twice."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
