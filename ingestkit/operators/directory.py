@@ -18,22 +18,38 @@ from ingestkit.operators.runs import OK_STATUS
 from ingestkit.session import materialize
 
 
+def _usable_arrivals(log: DataFrame, ok_status: int) -> DataFrame:
+    """First arrivals of the attempts with a 200 and a non-empty JSON array; the
+    hash ``content`` stands for the body."""
+    ok = F.col("status_code").eqNullSafe(ok_status)
+    usable = F.coalesce(payload_facts(F.when(ok, F.col("body")), ())["element_count"] > 0, F.lit(False))
+    arrival = F.struct("received_at", "endpoint_id", "polled_at", F.xxhash64("body").alias("content"), "usable")
+    firsts = log.withColumn("usable", usable).groupBy("attempt_id").agg(F.min(arrival).alias("first"))
+    return firsts.where("first.usable").select("attempt_id", "first.*")
+
+
+def _with_bodies(log: DataFrame, chosen: DataFrame, ok_status: int) -> DataFrame:
+    """endpoint_id, attempt_id, polled_at and body of the chosen first arrivals."""
+    rows = log.where(F.col("status_code") == ok_status).select("attempt_id", "received_at", F.xxhash64("body").alias("content"), "body")
+    found = rows.join(chosen, ["attempt_id", "received_at", "content"])
+    return found.select("endpoint_id", "attempt_id", "polled_at", "body")
+
+
 def latest_usable_responses(log: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
     """endpoint_id, attempt_id, polled_at and body of each endpoint's latest
     attempt with a 200 and a non-empty JSON array; ties go to the greater
     attempt_id.  Whether the run was ready in time does not matter."""
-    ok = F.col("status_code").eqNullSafe(ok_status)
-    usable = F.coalesce(payload_facts(F.when(ok, F.col("body")), ())["element_count"] > 0, F.lit(False))
-    arrival = F.struct("received_at", "endpoint_id", "polled_at", F.xxhash64("body").alias("content"), "usable")
-    firsts = log.withColumn("usable", usable).groupBy("attempt_id").agg(F.min(arrival).alias("first")).where("first.usable")
-    latest = firsts.groupBy("first.endpoint_id").agg(
-        F.max(F.struct("first.polled_at", "attempt_id", "first.received_at", "first.content")).alias("source")
+    latest = _usable_arrivals(log, ok_status).groupBy("endpoint_id").agg(
+        F.max(F.struct("polled_at", "attempt_id", "received_at", "content")).alias("source")
     )
     # Stored first: with its size known, Spark can send it to the bodies.
-    latest = materialize(latest.select("source.*"), "latest-responses")
-    rows = log.where(ok).withColumn("content", F.xxhash64("body")).drop("polled_at")
-    found = rows.join(latest, ["attempt_id", "received_at", "content"])
-    return found.select("endpoint_id", "attempt_id", "polled_at", "body").dropDuplicates(["endpoint_id"])
+    latest = materialize(latest.select("endpoint_id", "source.*"), "latest-responses")
+    return _with_bodies(log, latest, ok_status).dropDuplicates(["endpoint_id"])
+
+
+def usable_responses(log: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
+    """The same columns for every attempt with a 200 and a non-empty JSON array."""
+    return _with_bodies(log, _usable_arrivals(log, ok_status), ok_status).dropDuplicates(["attempt_id"])
 
 
 def response_users(responses: DataFrame, limit: int = VARCHAR_LIMIT) -> DataFrame:

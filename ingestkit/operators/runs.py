@@ -15,7 +15,9 @@ hot endpoint), and the chosen response's body is joined back by attempt id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import plus_seconds, seconds_between, wall_micros
@@ -140,6 +142,33 @@ def late_ready_runs(attempts: DataFrame, timeout_s: int = READY_TIMEOUT_S) -> Da
     )
 
 
+def timeout_tradeoff(classified: DataFrame, timeouts: Sequence[int]) -> DataFrame:
+    """Ready runs, accepted runs and total seconds waited under each timeout.
+
+    ``classified`` holds all runs judged with the longest of the timeouts.  Each run
+    counts once, at the shortest timeout that it meets; running sums over these few
+    counts, one per timeout, give the rest.
+    """
+    micros = wall_micros("ready_polled_at") - wall_micros("first_polled_at")
+    limits = F.array(*[F.lit(t) for t in sorted(set(timeouts))])
+    counts = classified.select(
+        F.array_min(F.filter(limits, lambda t: t.cast("long") * 1_000_000 >= micros)).alias("timeout_seconds"),
+        F.lit(1).cast("long").alias("runs"),
+        F.col("reject_reason").isNull().cast("long").alias("accepted"),
+        micros.alias("micros"),
+    )
+    none = F.lit(0).cast("long")
+    every = classified.sparkSession.range(1).select(F.explode(limits).alias("timeout_seconds"), none, none, none)
+    met = counts.union(every).groupBy("timeout_seconds").agg(*[F.sum(c).alias(c) for c in ("runs", "accepted", "micros")])
+    upto = Window.orderBy("timeout_seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ready = lambda column: F.sum(F.when(F.col("timeout_seconds").isNotNull(), F.col(column))).over(upto)
+    never = F.sum("runs").over(Window.partitionBy()) - ready("runs")
+    waited = ready("micros") / F.lit(1_000_000.0) + never * F.col("timeout_seconds")
+    return met.select(
+        "timeout_seconds", ready("runs").alias("ready_runs"), ready("accepted").alias("accepted_runs"), waited.alias("waited_seconds")
+    ).where(F.col("timeout_seconds").isNotNull())
+
+
 def endpoint_daily_health(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
     """Per run: distinct attempts, 200s, failed connections, the first poll
     and seconds until the first 200 (uncapped; NULL without a 200)."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERSON = ("firstname", "lastname", "email")
@@ -33,6 +33,42 @@ def users_per_day(users: DataFrame) -> DataFrame:
 _SPACE = r"\p{IsWhite_Space}"
 
 
+def _core(email: Column) -> Column:
+    """An email without the white space around it."""
+    return F.regexp_replace(email, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+
+
+def _well_formed(core: Column) -> Column:
+    return core.rlike(rf"\A[^@\p{{IsWhite_Space}}]+@[^@\p{{IsWhite_Space}}]+\z")
+
+
+def person_email(email: Column | str) -> Column:
+    """The address that tells a person: without outer white space and in lower
+    case; NULL if it is missing or malformed."""
+    core = _core(F.col(email) if isinstance(email, str) else email)
+    return F.when(_well_formed(core), F.lower(core))
+
+
+def merged_users(users: DataFrame) -> DataFrame:
+    """One row per person of the users table, with the latest names.
+
+    Rows with one address (see :func:`person_email`) are one person; a row without a
+    usable address is a person of its own.  The smallest id stays the person's id when
+    later loads append more rows.
+    """
+    address = person_email("email")
+    alone = F.when(address.isNull(), F.col("id"))
+    latest = F.max(F.struct("id", "firstname", "lastname", F.coalesce(address, "email").alias("email"))).alias("latest")
+    persons = users.groupBy(address.alias("address"), alone.alias("alone")).agg(
+        F.min("id").alias("id"),
+        latest,
+        F.min("created_at").alias("first_stored_at"),
+        F.max("created_at").alias("last_stored_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return persons.select("id", "latest.firstname", "latest.lastname", "latest.email", "first_stored_at", "last_stored_at", "copies")
+
+
 def email_quality(accepted: DataFrame) -> DataFrame:
     """Accepted users whose email has a fault, with the email as stored.
 
@@ -42,9 +78,8 @@ def email_quality(accepted: DataFrame) -> DataFrame:
     A NULL email has no fault.
     """
     email = F.col("email")
-    core = F.regexp_replace(email, rf"\A{_SPACE}+|{_SPACE}+\z", "")
     faults = {
-        "is_malformed": ~core.rlike(rf"\A[^@\p{{IsWhite_Space}}]+@[^@\p{{IsWhite_Space}}]+\z"),
+        "is_malformed": ~_well_formed(_core(email)),
         "is_padded": email.rlike(rf"\A{_SPACE}|{_SPACE}\z"),
         "not_lower_case": email != F.lower(email),
     }

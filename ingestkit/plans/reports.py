@@ -7,11 +7,13 @@ it.  They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import seconds_between
-from ingestkit.operators import approx, attempts, corrections, daily_sketches, directory, outages, payload, profiles, runs, summary, users
+from ingestkit.operators import approx, attempts, corrections, daily_sketches, directory, history, outages, payload, profiles, runs, summary, users
 from ingestkit.sources import results
 from ingestkit.session import materialize, scratch_path
 from ingestkit.sinks.results import write_quarantine
@@ -248,9 +250,35 @@ def user_directory(
     return read_published(spark, path)
 
 
+def _all_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every usable response, and the users in them."""
+    responses = materialize(directory.usable_responses(_attempts(spark, folder)), "usable-responses")
+    return responses, directory.response_users(responses)
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every endpoint's users, with the time it was current."""
+    return history.user_history(*_all_users(spark, folder))
+
+
+def person_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each endpoint's user ids, told by shared emails."""
+    return history.person_identities(_all_users(spark, folder)[1])
+
+
+def timeout_tradeoff(spark: SparkSession, folder: str, timeouts: Sequence[int] = range(30, 6001, 30)) -> DataFrame:
+    """What other polling timeouts would gain in runs and cost in waiting."""
+    return runs.timeout_tradeoff(payload.classify_runs(_attempts(spark, folder), max(timeouts)), timeouts)
+
+
 # Users table --------------------------------------------------------------
 
 
+def merged_users(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per person of the users table, which stays as it is."""
+    return users.merged_users(read_table(spark, folder, "stored_users"))
+
+
 def stored_user_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Persons stored under more than one id."""
     return users.stored_user_repeats(read_table(spark, folder, "stored_users"))
