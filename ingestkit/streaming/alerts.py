@@ -3,18 +3,22 @@ late attempts prove them wrong.
 
 A run is overdue from 3000 seconds after its earliest known attempt on, unless a
 known 200 lies within that time.  Attempts become known in ``received_at`` order.
-Each run keeps its earliest attempt, its earliest 200 and its open alert in the
-query's state; an event-time timer raises the alert even if no further attempt of
-the run arrives.  A run is forgotten once it has been quiet for as long as an
-attempt can take to arrive.
+Each run's earliest attempt, earliest 200 and open alert are kept in the query's
+state; an event-time timer raises the alert even if no further attempt of the run
+arrives.  A run is forgotten once it has been quiet for as long as an attempt can
+take to arrive.
+
+Runs are many and each has little to tell, so they are dealt over a fixed number of
+groups, and Spark calls Python once per group, not once per run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +32,12 @@ from ingestkit.sources.tables import read_parquet_or_empty
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERTS_SCHEMA = "endpoint_id BIGINT, run_date DATE, raised_at TIMESTAMP_NTZ, withdrawn_at TIMESTAMP_NTZ, step INT"
-# Times are microseconds, as NULL-safe longs; ``step`` counts a run's changes.
-_STATE = "first BIGINT, ok BIGINT, raised BIGINT, withdrawn BIGINT, step INT"
+# The runs of a group as JSON rows: endpoint, day, and what RunAlert knows (times in
+# microseconds; ``step`` counts a run's changes).
+_STATE = "runs STRING"
 _MICROS = 1_000_000
+# Groups over which runs are dealt; fixed, as the state in a checkpoint depends on it.
+RUN_GROUPS = 256
 
 
 class RunAlert:
@@ -86,45 +93,58 @@ def overdue_alerts(
     clock = F.col("received_at").cast("timestamp")
     micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     rows = firsts.select(
-        *[F.coalesce(F.col(c), default).alias(c) for c, default in zip(RUN_KEY, (F.lit(-1), F.to_date("received_at")))],
+        F.coalesce("endpoint_id", F.lit(-1)).alias("endpoint_id"),
+        F.unix_date(F.coalesce("run_date", F.to_date("received_at"))).alias("day"),
         F.col("attempt_id").isNotNull().alias("is_attempt"),
         micros("polled_at").alias("polled"),
         micros("received_at").alias("received"),
         F.col("status_code").eqNullSafe(ok_status).alias("is_ok"),
         clock.alias("clock"),
     ).withWatermark("clock", arrival_delay)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("endpoint_id", "day"), F.lit(RUN_GROUPS)).cast("int"))
 
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run = RunAlert(timeout_s, *(state.get if state.exists else ()))
-        if state.hasTimedOut:
-            now = state.getCurrentWatermarkMs() * 1000
-            run.pass_time(now)
-        else:
-            arrivals: dict[int, list] = {}
+        runs = {(e, d): RunAlert(timeout_s, *known) for e, d, *known in json.loads(state.get[0])} if state.exists else {}
+        arrivals: dict[tuple, dict[int, list]] = {}
+        if not state.hasTimedOut:
             for frame in frames:
                 frame = frame[frame["is_attempt"]]
-                for received, polled, is_ok in zip(frame["received"].tolist(), frame["polled"].tolist(), frame["is_ok"].tolist()):
-                    arrivals.setdefault(received, []).append((polled, is_ok))
-            for now in sorted(arrivals):
-                run.learn(now, arrivals[now])
-            now = max(arrivals, default=None)
-        due = run.due() if run.first is not None else None
-        quiet = (run.first or 0) + quiet_days * 86_400 * _MICROS
-        if now is None or (state.hasTimedOut and now >= quiet):
-            if state.exists:
-                state.remove()
-        else:
-            state.update((run.first, run.ok, run.raised, run.withdrawn, run.step))
-            wake = due if due is not None and not run.is_open() else quiet
-            state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if run.changes:
-            at = lambda micros: None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+                for endpoint, day, received, polled, is_ok in zip(*[frame[c].tolist() for c in ("endpoint_id", "day", "received", "polled", "is_ok")]):
+                    arrivals.setdefault((endpoint, day), {}).setdefault(received, []).append((polled, is_ok))
+        for run_key, moments in arrivals.items():
+            run = runs.setdefault(run_key, RunAlert(timeout_s))
+            for now in sorted(moments):
+                run.learn(now, moments[now])
+        # Nothing older than the watermark arrives any more.
+        passed = state.getCurrentWatermarkMs() * 1000
+        changes, kept, wakes = [], [], []
+        for run_key, run in runs.items():
+            quiet = run.first + quiet_days * 86_400 * _MICROS
+            if run_key not in arrivals:
+                run.pass_time(passed)
+            changes += [(*run_key, *change) for change in run.changes]
+            if run_key in arrivals or passed < quiet:
+                kept.append((*run_key, run.first, run.ok, run.raised, run.withdrawn, run.step))
+                due = run.due()
+                wakes.append(due if due is not None and not run.is_open() else quiet)
+        if kept:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(max(min(wakes) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if changes:
+            endpoints, days, raised, withdrawn, steps = zip(*changes)
             yield pd.DataFrame(
-                [(*key, at(raised), at(withdrawn), step) for raised, withdrawn, step in run.changes],
-                columns=["endpoint_id", "run_date", "raised_at", "withdrawn_at", "step"],
-            ).astype({"raised_at": "datetime64[us]", "withdrawn_at": "datetime64[us]"})
-
-    return rows.groupBy(*RUN_KEY).applyInPandasWithState(follow, ALERTS_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+                {
+                    "endpoint_id": endpoints,
+                    "run_date": np.array(days, "datetime64[D]").tolist(),
+                    "raised_at": np.array(raised, "datetime64[us]"),
+                    "withdrawn_at": np.array(withdrawn, "datetime64[us]"),
+                    "step": steps,
+                }
+            )
+
+    return dealt.groupBy("part").applyInPandasWithState(follow, ALERTS_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def latest_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -70,3 +70,23 @@ def test_stream_raises_on_time_and_withdraws(spark):
     assert_same_rows(held.collect(), [(1, DAY, at(3000), None), (2, DAY, at(3000), at(12_900))])
     held = arrive(heartbeat(spark, DAY + dt.timedelta(days=60)))
     assert held.count() == 2
+
+
+def test_runs_share_few_groups(spark):
+    source, out = scratch_path(spark, "log"), scratch_path(spark, "alerts")
+    rows = [attempt(i, i, 0, 503, None) for i in range(1000)] + [attempt(5000, 5000, 9000, 200, "[]")]
+    attempts_df(spark, rows).coalesce(1).write.parquet(source)
+    query = jobs.to_parquet(alerts.overdue_alerts(read_attempt_stream(spark, source)), out, scratch_path(spark, "ck"))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= alerts.RUN_GROUPS
+    assert alerts.latest_alerts(spark, out).count() == 1000
+
+
+def test_ledger_batch_of_many_days_is_one_folder(spark):
+    source, ledger, check = (scratch_path(spark, name) for name in ("log", "ledger", "ck"))
+    day = lambda i: DAY + dt.timedelta(days=i)
+    for rows in ([attempt(i, 1, 0, 503, None, day(i)) for i in range(9)], [attempt(i, 1, 0, 200, "[]", day(i), 900_000) for i in range(5, 12)]):
+        attempts_df(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        jobs.dedupe_to_ledger(read_attempt_stream(spark, source), ledger, check)
+    stored = jobs.read_or_empty(spark, ledger, jobs.DEDUPE_LEDGER_SCHEMA)
+    assert stored.select("batch_id", "received_date").distinct().count() == 2
+    assert sorted((r.attempt_id, r.status_code) for r in stored.collect()) == [(i, 503 if i < 9 else 200) for i in range(12)]
