@@ -5,11 +5,16 @@ Every run then sends the requests that have fallen due since: the first when it
 starts, the next every 30 seconds, the last after 3000 seconds, and none after a
 200.  What a run has sent is kept in the query's state, so polling goes on where
 it stopped after a restart; requests of a batch that failed are sent again.
+
+Runs are dealt over a fixed number of groups, and Spark calls Python once per group,
+not once per run.  A batch takes up only runs that had requests left after the last
+one; those whose time is up are forgotten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import sys
 from collections.abc import Callable, Iterator
 
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ingestkit.functions.text import plus_seconds
 from ingestkit.operators.runs import OK_STATUS, READY_TIMEOUT_S, RUN_KEY
 from ingestkit.sources.http import urllib_fetch
 
@@ -27,6 +33,10 @@ from ingestkit.sources.http import urllib_fetch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POLL_INTERVAL_S = 30
+# Groups over which runs are dealt; fixed, as the state in a checkpoint depends on it.
+RUN_GROUPS = 256
+# Responses that a task holds before it passes them on.
+_HELD_RESPONSES = 5_000
 RESPONSES_SCHEMA = (
     "endpoint_id BIGINT, run_date DATE, request INT, requested_at TIMESTAMP_NTZ, status_code INT, body STRING"
 )
@@ -48,7 +58,8 @@ def ask_url(target: dict, moment: dt.datetime) -> tuple:
 
 
 class _ClockReader(DataSourceStreamReader):
-    """Offsets are moments; a batch says up to which one requests are due."""
+    """Offsets are moments; a batch says after which one and up to which one
+    requests are due."""
 
     def __init__(self, clock: Clock, parts: int):
         self.clock, self.parts = clock, parts
@@ -60,11 +71,12 @@ class _ClockReader(DataSourceStreamReader):
         return {"until": self.clock().isoformat()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["until"])]
+        return [InputPartition((start["until"], end["until"]))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
+        since, until = map(dt.datetime.fromisoformat, partition.value)
         for part in range(self.parts):
-            yield part, dt.datetime.fromisoformat(partition.value)
+            yield part, since, until
 
 
 def clock_source(clock: Clock, parts: int) -> type[DataSource]:
@@ -76,7 +88,7 @@ def clock_source(clock: Clock, parts: int) -> type[DataSource]:
             return "poll_clock"
 
         def schema(self) -> str:
-            return "part INT, until TIMESTAMP_NTZ"
+            return "part INT, since TIMESTAMP_NTZ, until TIMESTAMP_NTZ"
 
         def streamReader(self, schema) -> DataSourceStreamReader:
             return _ClockReader(clock, parts)
@@ -106,37 +118,48 @@ def poll_until_ready(
 
     ``targets`` has one row per run: endpoint_id, run_date, started_at and what
     ``ask`` needs, such as ``url``.  A request without a response has NULL status
-    and body.  The targets are dealt over as many parts as a shuffle has.
+    and body.
     """
     spark = targets.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.dataSource.register(clock_source(clock, parts))
+    spark.dataSource.register(clock_source(clock, RUN_GROUPS))
     ticks = spark.readStream.format("poll_clock").load()
-    dealt = targets.withColumn("part", F.pmod(F.hash(*RUN_KEY), F.lit(parts)))
+    dealt = targets.withColumn("part", F.pmod(F.xxhash64(*RUN_KEY), F.lit(RUN_GROUPS)).cast("int"))
+
+    def as_frame(responses: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(responses, columns=[*RUN_KEY, "request", "requested_at", "status_code", "body"])
+        return frame.astype({"requested_at": "datetime64[us]", "status_code": "Int32"})
 
     def send(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sent, ready = state.get if state.exists else (0, False)
+        # By endpoint and day: the requests sent, and whether the last one got a 200.
+        kept, runs = {}, {(e, day): (sent, ready) for e, day, sent, ready in json.loads(state.get[0])} if state.exists else {}
         responses = []
         for frame in frames:
             for target in frame.to_dict("records"):
-                if ready:
-                    break
+                endpoint, day = target["endpoint_id"], target["run_date"]
+                sent, ready = runs.get((endpoint, day.toordinal()), (0, False))
                 started, until = (pd.Timestamp(target[c]).to_pydatetime() for c in ("started_at", "until"))
-                for sent, moment in due_requests(started, sent, until, every_s, timeout_s):
+                for sent, moment in () if ready else due_requests(started, sent, until, every_s, timeout_s):
                     try:
                         status, body = ask(target, moment)
                     except (OSError, ValueError):
                         status, body = None, None
-                    responses.append((*key, sent, moment, status, body))
+                    responses.append((endpoint, day, sent, moment, status, body))
                     ready = status == ok_status
                     if ready:
                         break
-        state.update((sent, ready))
-        frame = pd.DataFrame(responses, columns=[*RUN_KEY, "request", "requested_at", "status_code", "body"])
-        yield frame.astype({"requested_at": "datetime64[us]", "status_code": "Int32"})
-
+                if started + dt.timedelta(seconds=timeout_s) > until:
+                    kept[endpoint, day.toordinal()] = sent, ready
+                if len(responses) >= _HELD_RESPONSES:
+                    yield as_frame(responses)
+                    responses = []
+        state.update((json.dumps([(*run, *polled) for run, polled in kept.items()]),))
+        yield as_frame(responses)
+
+    unfinished = (F.col("started_at") <= F.col("until")) & (plus_seconds("started_at", timeout_s) > F.col("since"))
     return (
-        ticks.join(dealt, "part")
-        .groupBy(*RUN_KEY)
-        .applyInPandasWithState(send, RESPONSES_SCHEMA, "sent INT, ready BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+        dealt.join(F.broadcast(ticks), "part")
+        .where(unfinished)
+        .drop("since")
+        .groupBy("part")
+        .applyInPandasWithState(send, RESPONSES_SCHEMA, "runs STRING", "append", GroupStateTimeout.NoTimeout)
     )

@@ -7,7 +7,7 @@ import datetime as dt
 from builders import DAY, T0
 from ingestkit.session import scratch_path
 from ingestkit.streaming import jobs
-from ingestkit.streaming.polling import due_requests, poll_until_ready
+from ingestkit.streaming.polling import RUN_GROUPS, due_requests, poll_until_ready
 
 
 def ask(target, moment):
@@ -38,3 +38,14 @@ def test_polls_again_until_200_or_timeout(spark):
 def test_due_requests_end_at_the_timeout():
     due = list(due_requests(T0, 99, T0 + dt.timedelta(days=1), 30, 3000))
     assert due == [(100, T0 + dt.timedelta(seconds=2970)), (101, T0 + dt.timedelta(seconds=3000))]
+
+
+def test_runs_share_few_groups_and_leave_no_state(spark):
+    """Polling 2000 runs keeps at most one state row a group, and none of its runs in the end."""
+    targets = spark.range(2000).selectExpr("id AS endpoint_id", "DATE'2026-03-01' AS run_date", "TIMESTAMP_NTZ'2026-03-01 08:00:00' AS started_at", "'empty' AS url")
+    out, checkpoint = scratch_path(spark, "responses"), scratch_path(spark, "ck")
+    for seconds, requests in ((30, 2), (3000, 101), (9000, 101)):
+        now = T0 + dt.timedelta(seconds=seconds)
+        query = jobs.to_parquet(poll_until_ready(targets, ask, lambda: now), out, checkpoint)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= RUN_GROUPS
+        assert spark.read.parquet(out).count() == 2000 * requests
