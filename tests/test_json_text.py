@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from ingestkit.functions import json_text
 from ingestkit.functions.json_text import payload_facts_of, summary_facts_of
 
 # A made-up user for the test bodies.
@@ -93,3 +95,23 @@ def test_deep_values_and_huge_numbers():
     assert summary_facts_of('{"total_records": 9007199254740993}')[2] == 9007199254740993
     assert summary_facts_of('{"total_records": 1.5}')[1] == "bad"
     assert summary_facts_of('{"total_records": 20.0}')[2] == 20
+
+
+def test_few_parsed_bodies_are_held_at_once():
+    held, most = set(), 0
+
+    class Parsed(list):
+        def __del__(self):
+            held.discard(id(self))
+
+    def parse(text):
+        nonlocal most
+        value = Parsed([text])
+        held.add(id(value))
+        most = max(most, len(held))
+        return value
+
+    texts = pa.array([str(i) for i in range(5000)] + [None])
+    found = json_text._parsed(texts, parse, pa.list_(pa.string()))
+    assert found.to_pylist() == [[t] for t in texts.to_pylist()]
+    assert most < 1000
