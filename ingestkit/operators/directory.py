@@ -15,6 +15,7 @@ from ingestkit.functions.json_text import payload_elements, payload_facts
 from ingestkit.functions.text import VARCHAR_LIMIT, fit_varchar, overlong
 from ingestkit.operators.payload import STORED_FIELDS, USER_FIELDS
 from ingestkit.operators.runs import OK_STATUS
+from ingestkit.operators.serial import assign_serial
 from ingestkit.session import materialize
 
 
@@ -48,17 +49,29 @@ def latest_usable_responses(log: DataFrame, ok_status: int = OK_STATUS) -> DataF
 
 
 def usable_responses(log: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    """The same columns for every attempt with a 200 and a non-empty JSON array."""
-    return _with_bodies(log, _usable_arrivals(log, ok_status), ok_status).dropDuplicates(["attempt_id"])
+    """The same columns for every attempt with a 200 and a non-empty JSON array, and
+    its ``number`` in order of endpoint_id, polled_at and attempt_id.
+
+    The arrivals are numbered without their bodies.  Copies are dropped by the keys
+    that the bodies are joined by, so each body is moved once.
+    """
+    order = ["endpoint_id", "polled_at", "attempt_id"]
+    numbered = assign_serial(_usable_arrivals(log, ok_status), order, id_column="number")
+    content = ["attempt_id", "received_at", "content"]
+    rows = log.where(F.col("status_code") == ok_status).select("attempt_id", "received_at", F.xxhash64("body").alias("content"), "body")
+    found = rows.groupBy(*content).agg(F.first("body").alias("body")).join(numbered.hint("merge"), content)
+    return found.select("endpoint_id", "attempt_id", "polled_at", "number", "body")
 
 
 def response_users(responses: DataFrame, limit: int = VARCHAR_LIMIT) -> DataFrame:
     """One row per element of the responses' arrays: its ``position`` from 0, the
     user's texts as a load would store them, and ``reason``, NULL if it is usable,
-    else the first of not_object, missing_key, null_id and too_long."""
-    items = responses.select("endpoint_id", "attempt_id", "polled_at", F.posexplode(payload_elements("body")).alias("position", "item"))
+    else the first of not_object, missing_key, null_id and too_long.  Other columns
+    of the responses are kept."""
+    kept = [c for c in responses.columns if c != "body"]
+    items = responses.select(*kept, F.posexplode(payload_elements("body")).alias("position", "item"))
     texts = [F.col("item.values")[i].alias(name) for i, (_, name) in enumerate(USER_FIELDS)]
-    items = items.select("endpoint_id", "attempt_id", "polled_at", "position", "item.kind", "item.missing", *texts)
+    items = items.select(*kept, "position", "item.kind", "item.missing", *texts)
     too_long = F.lit(False)
     for name in STORED_FIELDS:
         too_long = too_long | F.coalesce(overlong(name, limit), F.lit(False))

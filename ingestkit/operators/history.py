@@ -2,49 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.operators.groups import linked_groups
 from ingestkit.operators.payload import STORED_FIELDS
-from ingestkit.operators.serial import assign_serial
 from ingestkit.operators.users import person_email
 from ingestkit.session import materialize
 
-_VALUES = ("endpoint_id", "source_id", *STORED_FIELDS)
-
 
 def user_history(responses: DataFrame, users: DataFrame) -> DataFrame:
     """One row per version of a user: an unbroken stretch of an endpoint's
     responses that hold the user with the same texts.
 
-    ``responses`` has endpoint_id, attempt_id and polled_at of every usable response
+    ``responses`` are those of :func:`ingestkit.operators.directory.usable_responses`
     and ``users`` the rows of :func:`ingestkit.operators.directory.response_users`
     for them.  valid_to is when the next response had the user changed or gone, and
     NULL for current users.
 
-    All responses are numbered once in order, so a stretch begins where the same
-    texts are not in the response before and ends where they are not in the next.
-    Sorted alike, the n-th beginning belongs to the n-th end.  So no task has to walk
-    through all responses of a busy endpoint.
+    The responses are numbered in order, so a stretch begins where the number before
+    is not among the user's rows with the same texts, and ends where the next is not.
+    All steps look at one user of one endpoint, in order: the users' texts are moved
+    once, and no task has to walk through all responses of a busy endpoint.
     """
-    numbered = assign_serial(responses.select("endpoint_id", "polled_at", "attempt_id"), ["endpoint_id", "polled_at", "attempt_id"], id_column="number")
-    numbered = materialize(numbered, "numbered-responses")
-    last = F.max(F.struct("position", *STORED_FIELDS)).alias("last")
-    held = users.where(F.col("reason").isNull()).groupBy("endpoint_id", "attempt_id", "source_id").agg(last)
-    held = held.join(numbered.select("attempt_id", "number"), "attempt_id")
-    held = materialize(held.select("endpoint_id", "source_id", *[f"last.{c}" for c in STORED_FIELDS], "number"), "held-users")
-
-    def edge(step: int, name: str) -> DataFrame:
-        same = [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in _VALUES]
-        met = held.alias("x").join(held.alias("y"), [*same, F.col("x.number") + step == F.col("y.number")], "left_anti")
-        return assign_serial(met, [*_VALUES, "number"], id_column="version").withColumnRenamed("number", name)
-
-    versions = edge(-1, "first").join(edge(1, "last").select("version", "last"), "version")
-    began = numbered.select(F.col("number").alias("first"), F.col("attempt_id").alias("first_attempt_id"), F.col("polled_at").alias("valid_from"))
-    after = numbered.select((F.col("number") - 1).alias("last"), "endpoint_id", F.col("polled_at").alias("valid_to"))
-    return versions.join(began, "first").join(after, ["endpoint_id", "last"], "left").select(
-        "endpoint_id", "source_id", "first_attempt_id", *STORED_FIELDS, "valid_from", "valid_to", (F.col("last") - F.col("first") + 1).alias("snapshots")
+    user = Window.partitionBy("endpoint_id", "source_id")
+    in_time, number = user.orderBy("number", "position"), F.col("number")
+    held = users.where(F.col("reason").isNull()).select("endpoint_id", "source_id", "number", "position", "attempt_id", "polled_at", *STORED_FIELDS)
+    # Of a repeated id the last element counts.
+    held = held.withColumn("_next", F.lead("number").over(in_time)).where("_next is null or _next <> number")
+    texts = F.struct(*STORED_FIELDS)
+    unlike = lambda row, step: ~(row(number).over(in_time).eqNullSafe(number + step) & row(texts).over(in_time).eqNullSafe(texts))
+    edges = held.select("*", unlike(F.lag, -1).alias("begins"), unlike(F.lead, 1).alias("ends")).where("begins or ends")
+    last = F.when(F.col("ends"), number).otherwise(F.lead("number").over(in_time))
+    versions = edges.withColumn("last", last).where("begins")
+    after = responses.select((number - 1).alias("last"), "endpoint_id", F.col("polled_at").alias("valid_to"))
+    return versions.join(after, ["endpoint_id", "last"], "left").select(
+        "endpoint_id", "source_id", F.col("attempt_id").alias("first_attempt_id"), *STORED_FIELDS,
+        F.col("polled_at").alias("valid_from"), "valid_to", (F.col("last") - number + 1).alias("snapshots"),
     )
 
 

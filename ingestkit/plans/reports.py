@@ -252,7 +252,7 @@ def user_directory(
 
 def _all_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Every usable response, and the users in them."""
-    responses = materialize(directory.usable_responses(_attempts(spark, folder)), "usable-responses")
+    responses = directory.usable_responses(_attempts(spark, folder))
     return responses, directory.response_users(responses)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from ingestkit.operators.payload import classify_runs
 from ingestkit.operators.runs import timeout_tradeoff
 from ingestkit.operators.users import merged_users
 from ingestkit.plans import reports
+from ingestkit.session import checkpoint_dir
 
 FOLDERS = pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 #: All characters with the Unicode White_Space property.
@@ -142,6 +144,16 @@ def test_users_that_change_leave_and_return(spark):
     ]
 
 
+def test_history_stores_no_texts_on_the_way(spark):
+    log = attempts_df(spark, [attempt(i, 1, i, 200, json.dumps([user(1), user(2)])) for i in range(5)])
+    root = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    responses = directory.usable_responses(log)
+    assert history.user_history(responses, directory.response_users(responses)).count() == 2
+    stored = [spark.read.parquet(str(p)).columns for p in set(root.iterdir()) - before]
+    assert stored and not {"body", "email"} & {c for columns in stored for c in columns}
+
+
 def test_empty_tables(spark):
     log = attempts_df(spark, [])
     responses = directory.usable_responses(log)
