@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from ingestkit.llm.words import bare, pieces, span_hashes
 
 #: Distinct chunks that a worker remembers before it starts anew.
 REMEMBERED_CHUNKS = 400_000
+#: Chunks encoded at one time; the tokenizer's answers take many times their room.
+ENCODED_AT_ONCE = 2_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -74,14 +77,18 @@ class ChunkEncoder:
             first = np.zeros(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
-            texts = [raw[start[i] : end[i]].decode() for i in first[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            found, lengths = [self.ids], []
+            for i in range(0, len(new), ENCODED_AT_ONCE):
+                texts = [raw[start[k] : end[k]].decode() for k in first[new[i : i + ENCODED_AT_ONCE]]]
+                ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                lengths += map(len, ids)
+                found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            lengths = np.array(lengths, np.int64)
             slots[new] = len(self.starts) + np.arange(len(new))
             self.slots.update(zip(distinct[new].tolist(), slots[new].tolist()))
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
             self.lengths = np.r_[self.lengths, lengths]
-            self.ids = np.r_[self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))]
+            self.ids = np.concatenate(found)
         slots = slots[codes]
         length = self.lengths[slots]
         ids = self.ids[_gather(self.starts[slots], length)]

@@ -255,3 +255,20 @@ def test_findings_without_evidence_have_no_label(spark):
     # Credentials made up for the test.
     docs = spark.createDataFrame([(1, "GITHUB_TOKEN=Zk4tRb81LmQwe7T5uYx0"), (2, "we saw Zk4tRb81LmQwe7T5uYx0 there")], "doc_id bigint, text string")
     assert [(r.doc_id, r.label) for r in secrets.label_findings(secrets.candidates(docs)).collect()] == [(1, 1.0)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs public tokenizer files")
+def test_bpe_asks_for_few_chunks_at_once():
+    encoder = bpe.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked, tokenizer = [], encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"word{i}" for i in range(5000))
+    piece = next(bpe.pieces(pa.array([text])))
+    assert encoder.encode(piece.data, piece.offsets)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(asked) == 5000 and max(asked) <= bpe.ENCODED_AT_ONCE
