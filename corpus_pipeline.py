@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm import bpe, language_crf, mixing, near_duplicates, secrets
-from ingestkit.session import materialize
+from ingestkit.session import in_small_batches, materialize
 
 #: A text stays if its words' likeliest languages have this probability on average.
 LEAST_CLARITY = 0.5
@@ -21,14 +21,14 @@ LEAST_CLARITY = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those whose words have no
     clear language.  Texts that switch languages stay."""
-    return language_crf.with_clear_language(docs, language_crf.train(docs), LEAST_CLARITY)
+    return language_crf.with_clear_language(in_small_batches(docs), language_crf.train(docs), LEAST_CLARITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates.  Rows without a
     doc_id stay."""
     # The documents to drop are few, so that Spark can often send them to the texts.
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates.near_duplicates(in_small_batches(docs)).where("not kept").select("doc_id")
     return docs.join(materialize(dropped, "near-duplicates-to-drop"), "doc_id", "left_anti")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.words import bare, pieces, span_hashes
+from ingestkit.session import in_small_batches
 
 #: Distinct chunks that a worker remembers before it starts anew.
 REMEMBERED_CHUNKS = 400_000
@@ -61,7 +62,8 @@ class ChunkEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # Hashes of the known chunks in ascending order, and the slot of each.
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +73,11 @@ class ChunkEncoder:
         codes, distinct = pd.factorize(span_hashes(data, start, end))
         if len(self.slots) + len(distinct) > REMEMBERED_CHUNKS:
             self.forget()
-        slots = np.fromiter((self.slots.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
+        place = np.searchsorted(self.known, distinct)
+        slots = np.full(len(distinct), -1)
+        met = np.flatnonzero(np.r_[self.known, np.uint64(0)][place] == distinct)
+        met = met[place[met] < len(self.known)]
+        slots[met] = self.slots[place[met]]
         new = np.flatnonzero(slots < 0)
         if len(new):
             first = np.zeros(len(distinct), np.int64)
@@ -85,7 +91,9 @@ class ChunkEncoder:
                 found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
             lengths = np.array(lengths, np.int64)
             slots[new] = len(self.starts) + np.arange(len(new))
-            self.slots.update(zip(distinct[new].tolist(), slots[new].tolist()))
+            added = new[np.argsort(distinct[new])]
+            self.known = np.insert(self.known, place[added], distinct[added])
+            self.slots = np.insert(self.slots, place[added], slots[added])
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
             self.lengths = np.r_[self.lengths, lengths]
             self.ids = np.concatenate(found)
@@ -117,7 +125,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
                     [doc_ids.slice(piece.first, len(lengths)), _binary(ids.astype("<u4"), lengths * 4)], ["doc_id", "ids"]
                 )
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
 def _byte_of() -> dict[str, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ingestkit.llm import language_crf, mixing, near_duplicates, secrets, toxicity
+from ingestkit.session import BATCH_BYTES, in_small_batches
 
 #: The stages' own names, on a table that happens to have them too.
 EXTRA = "plan string, whole bigint, found string, documents string, row int"
@@ -109,3 +110,20 @@ def test_parities_never_part_similar_sets(spark, similarity):
     assert alike and alike <= possible
     if similarity == 0.75:
         assert len(possible) < 1.5 * len(alike) + 20
+
+
+def test_texts_go_to_workers_a_few_megabytes_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    docs = in_small_batches(spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text")))
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n bigint")
+    sizes = [r.n for r in sizes.collect()]
+    assert sum(sizes) >= 4000 * 5000 and max(sizes) < 2 * BATCH_BYTES
+    # A limit set by the user stays.
+    spark.conf.set(key, "1000000")
+    in_small_batches(docs)
+    assert spark.conf.get(key) == "1000000"
+    spark.conf.unset(key)
+    if before is not None:
+        spark.conf.set(key, before)
