@@ -16,7 +16,7 @@ from ingestkit.functions.text import VARCHAR_LIMIT, fit_varchar, overlong
 from ingestkit.operators.payload import STORED_FIELDS, USER_FIELDS
 from ingestkit.operators.runs import OK_STATUS
 from ingestkit.operators.serial import assign_serial
-from ingestkit.session import materialize
+from ingestkit.session import in_small_batches, materialize
 
 
 def _usable_arrivals(log: DataFrame, ok_status: int) -> DataFrame:
@@ -25,7 +25,7 @@ def _usable_arrivals(log: DataFrame, ok_status: int) -> DataFrame:
     ok = F.col("status_code").eqNullSafe(ok_status)
     usable = F.coalesce(payload_facts(F.when(ok, F.col("body")), ())["element_count"] > 0, F.lit(False))
     arrival = F.struct("received_at", "endpoint_id", "polled_at", F.xxhash64("body").alias("content"), "usable")
-    firsts = log.withColumn("usable", usable).groupBy("attempt_id").agg(F.min(arrival).alias("first"))
+    firsts = in_small_batches(log).withColumn("usable", usable).groupBy("attempt_id").agg(F.min(arrival).alias("first"))
     return firsts.where("first.usable").select("attempt_id", "first.*")
 
 
@@ -69,7 +69,7 @@ def response_users(responses: DataFrame, limit: int = VARCHAR_LIMIT) -> DataFram
     else the first of not_object, missing_key, null_id and too_long.  Other columns
     of the responses are kept."""
     kept = [c for c in responses.columns if c != "body"]
-    items = responses.select(*kept, F.posexplode(payload_elements("body")).alias("position", "item"))
+    items = in_small_batches(responses).select(*kept, F.posexplode(payload_elements("body")).alias("position", "item"))
     texts = [F.col("item.values")[i].alias(name) for i, (_, name) in enumerate(USER_FIELDS)]
     items = items.select(*kept, "position", "item.kind", "item.missing", *texts)
     too_long = F.lit(False)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ingestkit.functions.json_text import payload_facts
 from ingestkit.operators.attempts import first_arrivals
 from ingestkit.operators.runs import OK_STATUS
+from ingestkit.session import in_small_batches
 
 
 def _ok_facts(attempts: DataFrame, ok_status: int = OK_STATUS) -> DataFrame:
-    firsts = first_arrivals(attempts, "status_code", "body")
+    firsts = first_arrivals(in_small_batches(attempts), "status_code", "body")
     ok = firsts.where(F.col("status_code") == ok_status)
     return ok.select("attempt_id", payload_facts("body", ()).alias("facts"))
 
@@ -56,7 +57,7 @@ def content_type_mismatches(attempts: DataFrame, ok_status: int = OK_STATUS) ->
     body disagree: declared JSON (any case) with a body that is not strict
     JSON, or a body that is strict JSON declared as something else or not
     declared at all."""
-    firsts = first_arrivals(attempts, "endpoint_id", "status_code", "content_type", "body")
+    firsts = first_arrivals(in_small_batches(attempts), "endpoint_id", "status_code", "content_type", "body")
     ok = firsts.where(F.col("status_code") == ok_status).select(
         "endpoint_id",
         F.coalesce(F.lower(F.col("content_type")).contains("json"), F.lit(False)).alias("declared_json"),

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from builders import attempt, attempts_df, user
+from ingestkit.operators.directory import latest_usable_responses
 from ingestkit.operators.payload import (
     classify_runs,
     decode_payload,
@@ -18,6 +19,8 @@ from ingestkit.operators.payload import (
     require_keys,
     run_outcomes,
 )
+from ingestkit.operators.profiles import payload_key_profile
+from ingestkit.session import BATCH_BYTES
 
 GOOD = json.dumps([user(1), user(2)])
 
@@ -113,3 +116,14 @@ def test_time_spans_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert value == 3720.5
+
+
+@pytest.mark.parametrize("report", [payload_key_profile, latest_usable_responses])
+def test_bodies_go_to_workers_a_few_megabytes_at_a_time(spark, report):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    report(attempts_df(spark, [attempt(1, 1, 0, 200, GOOD)]))
+    assert int(spark.conf.get(key)) == BATCH_BYTES
+    if before is not None:
+        spark.conf.set(key, before)
