@@ -118,7 +118,7 @@ def test_time_spans_ignore_the_session_zone(spark):
     assert value == 3720.5
 
 
-@pytest.mark.parametrize("report", [payload_key_profile, latest_usable_responses])
+@pytest.mark.parametrize("report", [classify_runs, payload_key_profile, latest_usable_responses])
 def test_bodies_go_to_workers_a_few_megabytes_at_a_time(spark, report):
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key, None)
